@@ -50,30 +50,38 @@ def convert_dimension(dim: Dimension, value: Column, source_type: str) -> Column
     return cv.cast_text(value)
 
 
-def project_fact(df: DataFrame, spec: FactSpec) -> DataFrame:
-    """P3: apply a whole spec in declaration order, keeping every row.
+_KIND_TYPES = {"float": "float", "long": "bigint", "duration_long": "bigint"}
+
 
-    Columns are applied in order, so a later path whose root names an earlier
-    output reads that output, which hides any source column of the same name.
-    Columns are added in as few projections as that rule allows; Catalyst
-    collapses them into one, so the fact is a single scan-and-project stage.
+def fact_columns(df: DataFrame, spec: FactSpec) -> list[Column]:
+    """The fact's columns as expressions over ``df``, in spec order (P3).
+
+    Columns apply in declaration order: a path whose root names an earlier
+    output reads that output's value, which hides any source column of the
+    same name. Earlier outputs are substituted into later expressions, so the
+    whole fact is one projection that Catalyst compiles into the scan stage.
     """
     spec.validate(df.schema)
-    batch: dict[str, Column] = {}
-    batch_names: set[str] = set()
-    current = df
+    outputs: dict[str, tuple[Column, str]] = {}
+    cols = []
     for dim in spec.dimensions:
-        root = dim.value.split(".")[0].lower()
-        if root in batch_names:
-            current = current.withColumns(batch)
-            batch, batch_names = {}, set()
-        source = F.col(dim.value)
-        source_type = _type_name(current.select(source).schema.fields[0].dataType)
-        batch[dim.name] = convert_dimension(dim, source, source_type)
-        batch_names.add(dim.name.lower())
-    if batch:
-        current = current.withColumns(batch)
-    return keep_declared(current, spec.names)
+        root, *rest = dim.value.split(".")
+        if root.lower() in outputs:
+            value, source_type = outputs[root.lower()]
+            for segment in rest:
+                value = value.getField(segment)
+        else:
+            value = F.col(dim.value)
+            source_type = _type_name(df.select(value).schema.fields[0].dataType)
+        converted = convert_dimension(dim, value, source_type)
+        outputs[dim.name.lower()] = (converted, _KIND_TYPES.get(dim.fact_kind, "string"))
+        cols.append(converted.alias(dim.name))
+    return cols
+
+
+def project_fact(df: DataFrame, spec: FactSpec) -> DataFrame:
+    """P3: apply a whole spec in declaration order, keeping every row."""
+    return df.select(*fact_columns(df, spec))
 
 
 def dimension_columns(fact: DataFrame, spec: FactSpec, time_name: str = "event_time") -> DataFrame:
