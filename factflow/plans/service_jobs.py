@@ -26,11 +26,12 @@ from factflow.plans.pipeline import (
     typed_for_rollup,
     write_load_report,
 )
-from factflow.session import new_run_dir
+from factflow import spec as spec_module
+from factflow.session import new_run_dir, ship_by_value
 from factflow.sinks.ndjson import read_ndjson
 from factflow.sinks.published import write_day_partitions
 from factflow.sources.tables import load_spec, read_table
-from factflow.spec import FactSpec
+from factflow.spec import FactSpec, spec_error_code
 
 
 def calls_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,10 +150,9 @@ def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_fact_specs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every spec of the spec table with the first rule it breaks, checked before any data job."""
     schema = calls_table(spark, base_dir).schema
+    ship_by_value(spec_module)
 
     def check(batches):
-        from factflow.spec import spec_error_code
-
         for pdf in batches:
             errors = [spec_error_code(text, schema) for text in pdf["spec_json"]]
             out = pdf[["spec_id", "fact_name"]].copy()
@@ -314,24 +314,6 @@ def late_days(calls: DataFrame, spec: FactSpec, cutoff: dt.datetime) -> DataFram
     return late.where(F.col(ROLLUP_KEY).isNotNull()).distinct()
 
 
-def backfill_days(
-    spark: SparkSession, calls: DataFrame, spec: FactSpec, published_path: str, cutoff: dt.datetime
-) -> DataFrame:
-    """Recompute in full every day touched by records received since ``cutoff`` and republish it.
-
-    Touched days are rolled up from all records of those days, early and
-    late, and replace their day partitions; other days are left alone.
-    Returns the republished days as read back from the table.
-    """
-    days = late_days(calls, spec, cutoff)
-    typed = typed_for_rollup(project_fact(calls, spec), spec)
-    rollup = rollup_daily_count(typed, [d.name for d in spec.group_dimensions])
-    touched = rollup.join(days, ROLLUP_KEY, "left_semi")
-    write_day_partitions(touched, published_path)
-    back = read_rollup(spark, published_path, spec)
-    return back.join(days, ROLLUP_KEY, "left_semi").select(*rollup_columns(spec))
-
-
 # Reference SQL for the spec-driven jobs, over the flat call views.
 
 PUBLISH_DAILY_ROLLUP_SQL = with_calls("""
@@ -375,3 +357,18 @@ SELECT d.dimension, n.rows AS rows_written, n.rows AS rows_read, CAST(0 AS BIGIN
 FROM (VALUES ('identifier'), ('evaluation'), ('duration'), ('operator'), ('date'), ('status'), ('client'), ('phone')) d(dimension),
      (SELECT count(*) AS rows FROM service_calls) n
 """
+
+
+def file_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed NDJSON file: line counts by kind and whether its write folder completed."""
+    from factflow.sources.landing import file_load_audit as audit
+
+    return audit(read_table(spark, base_dir, "landing_lines"))
+
+
+def infer_merged_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed .json file and leaf field: the merged type across its records."""
+    from factflow.sources.landing import infer_merged_schema as infer
+
+    lines = read_table(spark, base_dir, "landing_lines").where(F.col("file_path").endswith(".json"))
+    return infer(lines)

@@ -28,3 +28,18 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, unique across runs."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(*modules) -> None:
+    """Send the code of ``modules`` with the Python tasks that use it.
+
+    Python functions run by Spark tasks (``mapInPandas`` and the like) are
+    normally pickled by reference, so executors must be able to import the
+    module they come from. Registering a module here pickles its functions
+    by value instead, so jobs run on executors where this library is not
+    installed.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
