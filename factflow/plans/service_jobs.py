@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factflow.functions.convert import parse_event_time, utc_day
-from factflow.operators import clients, daily, protocols, quality
+from factflow.operators import clients, daily, protocols, quality, sketches
 from factflow.operators.sql_common import with_calls
 from factflow.operators.project import dimension_columns, fact_columns, project_fact
 from factflow.operators.rollup import ROLLUP_KEY, rollup_daily_count
@@ -372,3 +372,31 @@ def infer_merged_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
     lines = read_table(spark, base_dir, "landing_lines").where(F.col("file_path").endswith(".json"))
     return infer(lines)
+
+
+# Approximate answers and samples.
+
+
+def approx_distinct_clients_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_clients_daily(calls_table(spark, base_dir))
+
+
+def approx_distinct_protocols_by_operator(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_protocols_by_operator(calls_table(spark, base_dir))
+
+
+def approx_duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_duration_percentiles(calls_table(spark, base_dir))
+
+
+def heavy_hitter_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_by_value(sketches)
+    return sketches.heavy_hitter_clients(calls_table(spark, base_dir))
+
+
+def sampled_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.sampled_daily_counts(calls_table(spark, base_dir))
+
+
+def stratified_sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.stratified_sample_records(calls_table(spark, base_dir))
