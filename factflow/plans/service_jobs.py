@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factflow.functions.convert import parse_event_time, utc_day
-from factflow.operators import clients, daily, protocols, quality, sketches
+from factflow.operators import clients, daily, models, protocols, quality, sketches
 from factflow.operators.sql_common import with_calls
 from factflow.operators.project import dimension_columns, fact_columns, project_fact
 from factflow.operators.rollup import ROLLUP_KEY, rollup_daily_count
@@ -400,3 +400,22 @@ def sampled_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stratified_sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.stratified_sample_records(calls_table(spark, base_dir))
+
+
+# Models.
+
+
+def predict_low_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.predict_low_evaluation(calls_table(spark, base_dir))
+
+
+def forecast_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.forecast_daily_volume(calls_table(spark, base_dir))
+
+
+def operator_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.operator_profile_clusters(calls_table(spark, base_dir))
+
+
+def duration_outlier_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.duration_outlier_scores(calls_table(spark, base_dir))
