@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factflow.operators.project import project_fact
 from factflow.operators.rollup import ROLLUP_KEY, daily_totals, rollup_daily_count, weekly_totals

@@ -17,19 +17,11 @@ from factflow.functions.convert import parse_event_time, utc_day
 from factflow.operators import clients, daily, models, protocols, quality, sketches
 from factflow.operators.sql_common import with_calls
 from factflow.operators.project import dimension_columns, fact_columns, project_fact
-from factflow.operators.rollup import ROLLUP_KEY, rollup_daily_count
-from factflow.plans.pipeline import (
-    export_fact,
-    publish_rollup,
-    read_rollup,
-    rollup_columns,
-    typed_for_rollup,
-    write_load_report,
-)
+from factflow.operators.rollup import ROLLUP_KEY
+from factflow.plans.pipeline import export_fact, publish_rollup, read_rollup, write_load_report
 from factflow import spec as spec_module
 from factflow.session import new_run_dir, ship_by_value
 from factflow.sinks.ndjson import read_ndjson
-from factflow.sinks.published import write_day_partitions
 from factflow.sources.tables import load_spec, read_table
 from factflow.spec import FactSpec, spec_error_code
 
