@@ -82,7 +82,7 @@ def has_zone(fmt: str) -> bool:
 
 
 def parse_instant(text: Column, fmt: str) -> Column:
-    """Parse ``text`` with a Spark datetime pattern as an instant (C7).
+    """Parse ``text`` with a Spark datetime pattern as an instant.
 
     Null when the text does not fit the pattern exactly, or names no real
     calendar instant (``31/02``). Patterns without a zone are read as UTC.
@@ -96,12 +96,12 @@ def parse_instant(text: Column, fmt: str) -> Column:
 
 
 def parse_event_time(text: Column, fmt: str) -> Column:
-    """The time dimension of a fact as a UTC instant (C7)."""
+    """The time dimension of a fact as a UTC instant."""
     return parse_instant(text, fmt)
 
 
 def utc_day(ts: Column) -> Column:
-    """The UTC calendar day of an instant, whatever the session zone (C8)."""
+    """The UTC calendar day of an instant, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -111,7 +111,7 @@ def utc_midnight(day: Column) -> Column:
 
 
 def truncate_to_day(ts: Column) -> Column:
-    """Floor an instant to the start of its UTC day (C8)."""
+    """Floor an instant to the start of its UTC day."""
     return utc_midnight(utc_day(ts))
 
 
@@ -131,7 +131,7 @@ def normalized_text(text: Column) -> Column:
 
 
 def cast_text(value: Column) -> Column:
-    """C1: text as is; other values in Spark's display form."""
+    """Text as is; other values in Spark's display form."""
     return value.cast("string")
 
 
@@ -154,7 +154,7 @@ def number_or_nan(text: Column, to: str = "double") -> Column:
 
 
 def cast_float(value: Column, source_type: str = "string") -> Column:
-    """C2: a 32-bit float; text that is not a number gives null."""
+    """A 32-bit float; text that is not a number gives null."""
     if source_type == "string":
         return number_or_nan(value, "float")
     return value.try_cast("float")
@@ -168,7 +168,7 @@ def cast_double(value: Column, source_type: str = "string") -> Column:
 
 
 def cast_long(value: Column, source_type: str = "string") -> Column:
-    """C3: a 64-bit integer truncated toward zero; bad text or overflow gives null.
+    """A 64-bit integer truncated toward zero; bad text or overflow gives null.
 
     Text is cut at the decimal point before the cast, so digits above 2**53
     survive exactly and ``.5`` gives 0.
@@ -182,7 +182,7 @@ def cast_long(value: Column, source_type: str = "string") -> Column:
 
 
 def duration_seconds(text: Column, fmt: str) -> Column:
-    """C4: a clock-style duration as whole seconds, the fraction dropped.
+    """A clock-style duration as whole seconds, the fraction dropped.
 
     The text is parsed as a time of day on 1970-01-01 UTC, so fields out of
     range (hour 24, minute 61) give null.
@@ -191,7 +191,7 @@ def duration_seconds(text: Column, fmt: str) -> Column:
 
 
 def duration_text(value: Column) -> Column:
-    """C5: a duration kept as unvalidated text."""
+    """A duration kept as unvalidated text."""
     return value.cast("string")
 
 

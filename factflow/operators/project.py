@@ -1,4 +1,4 @@
-"""Projections that turn nested records into a flat fact (P1-P4)."""
+"""Projections that turn nested records into a flat fact."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def _type_name(dtype: DataType) -> str:
 
 
 def extract_paths(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """P1: lift dotted paths to named top-level columns, adding or replacing them.
+    """Lift dotted paths to named top-level columns, adding or replacing them.
 
     Paths resolve case-insensitively; a path missing from the schema raises
     an analysis error naming it.
@@ -32,12 +32,12 @@ def extract_paths(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFram
 
 
 def keep_declared(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """P2: keep only the named columns, in the given order."""
+    """Keep only the named columns, in the given order."""
     return df.select(*[F.col(f"`{n}`") for n in names])
 
 
 def convert_dimension(dim: Dimension, value: Column, source_type: str) -> Column:
-    """The fact value of one column: C1-C5 chosen by its declared type."""
+    """The fact value of one column: the conversion chosen by its declared type."""
     kind = dim.fact_kind
     if kind == "float":
         return cv.cast_float(value, source_type)
@@ -54,7 +54,7 @@ _KIND_TYPES = {"float": "float", "long": "bigint", "duration_long": "bigint"}
 
 
 def fact_columns(df: DataFrame, spec: FactSpec) -> list[Column]:
-    """The fact's columns as expressions over ``df``, in spec order (P3).
+    """The fact's columns as expressions over ``df``, in spec order.
 
     Columns apply in declaration order: a path whose root names an earlier
     output reads that output's value, which hides any source column of the
@@ -80,12 +80,12 @@ def fact_columns(df: DataFrame, spec: FactSpec) -> list[Column]:
 
 
 def project_fact(df: DataFrame, spec: FactSpec) -> DataFrame:
-    """P3: apply a whole spec in declaration order, keeping every row."""
+    """Apply a whole spec in declaration order, keeping every row."""
     return df.select(*fact_columns(df, spec))
 
 
 def dimension_columns(fact: DataFrame, spec: FactSpec, time_name: str = "event_time") -> DataFrame:
-    """P4: the fact's parsed event time and its grouping columns in declared types.
+    """The fact's parsed event time and its grouping columns in declared types.
 
     The time column is parsed with its pattern as a UTC instant and left out
     of the grouping columns. ``long``, ``float`` and ``double`` are honoured;

@@ -1,4 +1,4 @@
-"""Daily count rollup of a fact (A1) and coarser views of a published rollup."""
+"""Daily count rollup of a fact and coarser views of a published rollup."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ ROLLUP_KEY = "segment_day"
 
 
 def rollup_daily_count(typed: DataFrame, dims: Sequence[str], time_col: str = "event_time") -> DataFrame:
-    """A1: one row per UTC day and combination of dimension values, with a row count.
+    """One row per UTC day and combination of dimension values, with a row count.
 
     Rows without an event time are left out. Null dimension values form their
     own groups and numeric dimensions are grouping keys, never summed. Spark

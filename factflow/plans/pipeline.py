@@ -1,4 +1,4 @@
-"""The fact pipeline: build a fact by its spec, export it, publish its daily rollup (E1).
+"""The fact pipeline: build a fact by its spec, export it, publish its daily rollup.
 
 ``build -> export`` and ``build -> typed dimensions -> rollup -> publish`` are
 the two branches of a run. Every step is a DataFrame transformation; the
@@ -32,7 +32,7 @@ def export_fact(fact: DataFrame, path: str, embed_json: bool = True, compression
     """Write a fact as compressed NDJSON, one object per line, nulls left out.
 
     With ``embed_json`` every text column holding exactly one JSON object or
-    array is written as nested JSON (C6); other text is escaped as a string.
+    array is written as nested JSON; other text is escaped as a string.
     """
     if embed_json:
         fact = fact.select(
@@ -45,7 +45,7 @@ def export_fact(fact: DataFrame, path: str, embed_json: bool = True, compression
 
 
 def typed_for_rollup(fact: DataFrame, spec: FactSpec, load_time: dt.datetime | None = None) -> DataFrame:
-    """P4 plus the event time a rollup needs; a spec without a time column takes ``load_time``."""
+    """Typed dimensions plus the event time a rollup needs; a spec without a time column takes ``load_time``."""
     typed = dimension_columns(fact, spec)
     if spec.time_dimension is None:
         if load_time is None:
@@ -65,7 +65,7 @@ class PublishResult:
 def publish_rollup(
     fact: DataFrame, spec: FactSpec, path: str, load_time: dt.datetime | None = None
 ) -> PublishResult:
-    """Roll a fact up by UTC day and publish it partitioned by day (C7, C8, A1, K4).
+    """Roll a fact up by UTC day and publish it partitioned by day.
 
     Rows without a valid time are left out of the rollup and counted while
     the publish runs, without an extra pass over the data.
@@ -96,7 +96,7 @@ def run_pipeline(
     out_dir: str,
     load_time: dt.datetime | None = None,
 ) -> tuple[DataFrame, PublishResult]:
-    """E1: from nested records and a spec, write the gzip export and the daily table.
+    """From nested records and a spec, write the gzip export and the daily table.
 
     The fact is written once as Parquet under ``out_dir/fact`` so both
     branches read a columnar table instead of re-parsing the input, and a

@@ -1,4 +1,4 @@
-"""The published daily datasource: a Parquet table partitioned by UTC day (K4)."""
+"""The published daily datasource: a Parquet table partitioned by UTC day."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from factflow.operators.rollup import ROLLUP_KEY
 
 
 def write_day_partitions(rollup: DataFrame, path: str) -> None:
-    """K4: publish a rollup under ``path``, replacing only the days it contains.
+    """Publish a rollup under ``path``, replacing only the days it contains.
 
     Dynamic partition overwrite swaps in each day present in ``rollup`` whole
     and leaves every other day folder untouched, so rerunning the same load
