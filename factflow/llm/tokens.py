@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Memory bound of the cache: it starts anew once it holds this many words.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+# Texts whose new words are looked up together.
+TEXTS_AT_ONCE = 200
 
 # A space before white space or the end, or after white space or the start.
 _LOOSE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
@@ -28,38 +32,47 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class Encoder(dict):
-    """Ids of texts as little-endian unsigned 32-bit bytes; also the cache: word to ids.
+class Encoder:
+    """Ids of texts as little-endian unsigned 32-bit bytes.
 
     The strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.encode_whole(" " + word)
-        return ids
-
-    def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if _LOOSE_SPACE.search(text):
-            return self.encode_whole(text)
-        first, *rest = text.split(" ")
-        return self.encode_whole(first) + b"".join([self[word] for word in rest])
-
-    def token_bytes(self) -> np.ndarray:
-        """By id, how many bytes of text a token stands for.
-
-        A byte-level vocabulary writes every byte as one character.
-        """
-        sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
-        for token, at in self.tokenizer.get_vocab().items():
-            sizes[at] = len(token)
-        return sizes
+        # A byte-level vocabulary writes every byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, at in vocabulary.items():
+            self.token_bytes[at] = len(token)
+        self.cache: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: list[str]) -> None:
+        """Adds words to the cache, encoded in one go and cut where each ends."""
+        ids = self.ids(" " + " ".join(words))
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, (ends * ids.itemsize).tolist(), strict=True):
+            self.cache[word] = raw[start:end]
+            start = end
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        texts = iter(texts)
+        while group := list(islice(texts, TEXTS_AT_ONCE)):
+            split = [None if _LOOSE_SPACE.search(text) else text.split(" ") for text in group]
+            used = set().union(*(words[1:] for words in split if words))
+            if len(self.cache) > CACHED_WORDS:
+                self.cache.clear()
+            if new := [word for word in used if word not in self.cache]:
+                self.learn(new)
+            for text, words in zip(group, split, strict=True):
+                if words is None:
+                    yield self.ids(text).tobytes()
+                else:
+                    yield self.ids(words[0]).tobytes() + b"".join([self.cache[word] for word in words[1:]])
