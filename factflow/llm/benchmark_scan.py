@@ -65,7 +65,7 @@ class Scanner:
     def hits(self, own: list[bytes]) -> tuple[set[int], set[str]]:
         """Places of the words inside matches, and the items matched."""
         places, items = set(), set()
-        if own:
+        if own and self.numbers:
             for end, (size, names) in self.automaton.iter(tuple(map(self.numbers.get, own, repeat(0)))):
                 places.update(range(end - size + 1, end + 1))
                 items.update(names)

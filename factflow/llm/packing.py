@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import tee
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -156,7 +155,7 @@ def packed(documents: Iterable[tuple[int | None, bytes]], first_id: int) -> Iter
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a sequence.
 
-    ``tokenizer`` is the path of a byte-level BPE file that every executor can
+    ``tokenizer`` is the path of a byte-level BPE rank file that every executor can
     read; by default the one under TOKENIZER_DIR. ``ids`` holds little-endian
     unsigned 32-bit ids; each document ends with END_OF_DOCUMENT.
     """
@@ -167,10 +166,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.Encoder(tokenizer or tokens.default_tokenizer())
-        rows_in = ((i, t) for b in batches for i, t in zip(b.column(0), b.column(1), strict=True))
-        doc_ids, texts = tee(rows_in)
-        encoded = encoder.encode(text.as_py() or "" for _, text in texts)
-        documents = ((doc_id.as_py(), ids + end) for (doc_id, _), ids in zip(doc_ids, encoded, strict=True))
+        documents = (
+            (doc_id.as_py(), encoder.encode(text.as_py() or "").tobytes() + end)
+            for batch in batches
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True)
+        )
         for rows in packed(documents, TaskContext.get().partitionId() << 33):
             if rows:
                 columns = zip(*rows, strict=True)

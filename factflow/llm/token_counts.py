@@ -75,8 +75,8 @@ def count_tokens(docs: DataFrame, sections: str | None = None, rule: str = "firs
             texts = [text.as_py() or "" for text in batch.column(1)]
             bounds = [given_bounds(x.as_py() or []) for x in batch.column(2)] if sections else [*map(line_bounds, texts)]
             counts = [
-                section_counts(encoder.token_bytes[np.frombuffer(ids, "<u4")], text.encode(), own, rule)
-                for ids, text, own in zip(encoder.encode(texts), texts, bounds, strict=True)
+                section_counts(encoder.token_bytes[encoder.encode(text)], text.encode(), own, rule)
+                for text, own in zip(texts, bounds, strict=True)
             ]
             section = np.concatenate([np.arange(len(own)) for own in bounds])
             doc_id = batch.column(0).take(pa.array(np.repeat(np.arange(len(texts)), [len(own) for own in bounds])))

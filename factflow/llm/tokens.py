@@ -1,78 +1,37 @@
-"""Token ids of whole texts, each distinct word tokenised once per task.
-
-The byte-level BPE files this module reads split a text before every space
-that stands between two other characters, so the ids of a text are the ids of
-its space-separated words one after the other. Words repeat far more than
-texts do, and a cache of their ids makes encoding several times faster. Texts
-in which a space touches other white space or an end are encoded whole.
-"""
+"""Token ids of texts by a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
+import base64
 import os
-import re
-from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
-from tokenizers import Tokenizer
-
-TOKENIZER_FILE = "byte_bpe_50k.json"
-# Memory bound of the cache: it starts anew once it holds this many words.
-CACHED_WORDS = 500_000
-# Texts whose new words are looked up together.
-TEXTS_AT_ONCE = 200
+import tiktoken
 
-# A space before white space or the end, or after white space or the start.
-_LOOSE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+# How the vocabulary's training split texts into pieces; no token crosses them.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 class Encoder:
-    """Ids of texts as little-endian unsigned 32-bit bytes.
+    """Encodes whole texts; the strings of special tokens in a text are ordinary text.
 
-    The strings of special tokens in a text are ordinary text.
+    ``path`` is a file of ranks: on each line a token's bytes in base64 and its id.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        # A byte-level vocabulary writes every byte as one character.
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, at in vocabulary.items():
-            self.token_bytes[at] = len(token)
-        self.cache: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: list[str]) -> None:
-        """Adds words to the cache, encoded in one go and cut where each ends."""
-        ids = self.ids(" " + " ".join(words))
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, (ends * ids.itemsize).tolist(), strict=True):
-            self.cache[word] = raw[start:end]
-            start = end
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text."""
-        texts = iter(texts)
-        while group := list(islice(texts, TEXTS_AT_ONCE)):
-            split = [None if _LOOSE_SPACE.search(text) else text.split(" ") for text in group]
-            used = set().union(*(words[1:] for words in split if words))
-            if len(self.cache) > CACHED_WORDS:
-                self.cache.clear()
-            if new := [word for word in used if word not in self.cache]:
-                self.learn(new)
-            for text, words in zip(group, split, strict=True):
-                if words is None:
-                    yield self.ids(text).tobytes()
-                else:
-                    yield self.ids(words[0]).tobytes() + b"".join([self.cache[word] for word in words[1:]])
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.token_bytes[rank] = len(token)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids as unsigned 32-bit integers."""
+        return self.encoding.encode_to_numpy(text).astype("<u4", copy=False)
