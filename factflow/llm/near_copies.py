@@ -64,7 +64,7 @@ def fingerprint(text: bytes) -> int:
     set_bits = np.zeros(64, np.int64)
     for i in range(0, len(hashes), 65_536):  # bounds the memory for long texts
         part = hashes[i : i + 65_536].view(np.uint8).reshape(-1, 8)
-        set_bits += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0)
+        set_bits += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(set_bits * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
@@ -166,7 +166,8 @@ def fingerprint_links(prints: DataFrame, bucket_size: int = BUCKET_SIZE) -> Data
         large = rows.filter(F.col("n") > bucket_size).select("start", "mask", "fingerprint")
         if large.isEmpty():
             break
-        rows = shared_buckets(large.mapInArrow(divide, "start int, mask long, fingerprint long"))
+        # Different divisions can lead to the same mask.
+        rows = shared_buckets(large.mapInArrow(divide, "start int, mask long, fingerprint long").distinct())
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
