@@ -52,8 +52,8 @@ NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-# Random masks: the smallest shingle hash after XOR with one is a MinHash.
-_MASKS = [random.Random(band).getrandbits(63) for band in range(BANDS)]
+# Random signed masks: the smallest shingle hash after XOR with one is a MinHash.
+_MASKS = [random.Random(band).getrandbits(64) - 2**63 for band in range(BANDS)]
 
 
 def windows(texts: DataFrame, stride: int) -> DataFrame:
