@@ -85,7 +85,8 @@ def call_view(
     if cond is not None:
         df = df.where(cond)
     if distinct:
-        df = df.dropDuplicates(["record_id"])
+        # Copies are equal in every column, and grouping by all of them hashes without sorting.
+        df = df.distinct()
     return df
 
 

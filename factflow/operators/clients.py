@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factflow.functions.convert import utc_day
 from factflow.operators.calls import call_view
+from factflow.operators.components import connected_components
 from factflow.operators.sql_common import with_calls
 
 REPEAT_WINDOW_SECONDS = 7 * 86_400
@@ -98,31 +99,17 @@ GROUP BY client, session
 """)
 
 
-def client_phone_components(calls: DataFrame, max_rounds: int = 200) -> DataFrame:
+def client_phone_components(calls: DataFrame) -> DataFrame:
     """Clients linked through shared phone numbers, as connected components.
 
-    Each client's label starts as its own document number; every round a
-    phone takes the smallest label of its clients and each client the
-    smallest label of its phones. Labels stop changing after as many rounds
-    as the longest chain of shared phones; each round's labels are
-    checkpointed to keep the plan short. ``component`` is the smallest
-    client of the component and ``size`` its number of clients.
+    Each phone links its clients to the smallest of them, so a number that
+    many clients share gives one link for each client and no pairs.
+    ``component`` is the smallest client of the component and ``size`` its
+    number of clients.
     """
-    edges = call_view(calls, ["client", "phone"], not_null=["client", "phone"]).distinct()
-    clients = call_view(calls, ["client"], not_null=["client"]).distinct()
-    labels = clients.select("client", F.col("client").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        phone_label = edges.join(labels, "client").groupBy("phone").agg(F.min("label").alias("plabel"))
-        offered = edges.join(phone_label, "phone").groupBy("client").agg(F.min("plabel").alias("offer"))
-        step = labels.join(offered, "client", "left").select(
-            "client",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        ).checkpoint()
-        labels = step.select("client", "label")
-        if step.where(F.col("moved")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("client", F.col("label").alias("component"), "size")
+    used = call_view(calls, ["client", "phone"], not_null=["client"]).distinct()
+    first = used.where(F.col("phone").isNotNull()).groupBy("phone").agg(F.min("client").alias("first"))
+    links = used.join(first, "phone", "left").select("client", F.coalesce("first", "client").alias("first"))
+    labels = connected_components(links).select(F.col("node").alias("client"), "component")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("client", "component", "size")

@@ -9,17 +9,18 @@ storage, so results reflect what was actually written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from factflow.functions.jsontext import embed_json_strings
 from factflow.operators.project import dimension_columns, project_fact
 from factflow.operators.rollup import ROLLUP_KEY, observe_time_audit, rollup_daily_count
 from factflow.sinks.ndjson import write_ndjson
 from factflow.sinks.published import read_published, write_day_partitions
+from factflow.sources import landing
 from factflow.spec import FactSpec
 
 
@@ -28,20 +29,13 @@ def rollup_columns(spec: FactSpec) -> list[str]:
     return [ROLLUP_KEY, "__time", *[d.name for d in spec.group_dimensions], "count"]
 
 
-def export_fact(fact: DataFrame, path: str, embed_json: bool = True, compression: str = "gzip") -> None:
+def export_fact(fact: DataFrame, path: str, embed: Sequence[str] = (), compression: str = "gzip") -> None:
     """Write a fact as compressed NDJSON, one object per line, nulls left out.
 
-    With ``embed_json`` every text column holding exactly one JSON object or
-    array is written as nested JSON; other text is escaped as a string.
+    Text columns named in ``embed`` that hold exactly one JSON object or array
+    are written as nested JSON; all other text is escaped as a string.
     """
-    if embed_json:
-        fact = fact.select(
-            *[
-                embed_json_strings(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
-                for f in fact.schema.fields
-            ]
-        )
-    write_ndjson(fact, path, compression=compression)
+    write_ndjson(fact.withColumns({name: embed_json_strings(F.col(name)) for name in embed}), path, compression=compression)
 
 
 def typed_for_rollup(fact: DataFrame, spec: FactSpec, load_time: dt.datetime | None = None) -> DataFrame:
@@ -95,6 +89,7 @@ def run_pipeline(
     spec: FactSpec,
     out_dir: str,
     load_time: dt.datetime | None = None,
+    embed: Sequence[str] = (),
 ) -> tuple[DataFrame, PublishResult]:
     """From nested records and a spec, write the gzip export and the daily table.
 
@@ -107,7 +102,25 @@ def run_pipeline(
     fact_path = f"{out_dir}/fact"
     project_fact(records, spec).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
-    export_fact(fact, f"{out_dir}/export")
+    export_fact(fact, f"{out_dir}/export", embed)
     result = publish_rollup(fact, spec, f"{out_dir}/published/{spec.name}", load_time)
     write_load_report(spark, result, f"{out_dir}/load_report")
     return fact, result
+
+
+def load_documents(
+    spark: SparkSession, folder: str, spec: FactSpec, out_dir: str, load_time: dt.datetime | None = None
+) -> tuple[DataFrame, PublishResult]:
+    """From a folder of landed JSON documents to the gzip export and the daily table.
+
+    Documents are read and checked once; their records are kept as Parquet
+    under ``out_dir/records`` and documents that are not valid JSON under
+    ``out_dir/quarantine``. A spec path that no record has raises
+    ``SpecError`` before anything is exported or published.
+    """
+    elements, bad = landing.read_json_documents(spark, folder)
+    landing.check_paths_present(elements, spec)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    records = elements.select(*landing.json_record_columns(F.col("text"), spec.source_paths()))
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
+    return run_pipeline(spark, spark.read.parquet(f"{out_dir}/records"), spec, out_dir, load_time)

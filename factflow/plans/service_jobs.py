@@ -203,7 +203,7 @@ def export_fact_ndjson(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     spec = load_spec(spark, base_dir, "service_typed")
     path = f"{new_run_dir(spark, 'export')}/{spec.name}"
-    export_fact(project_fact(calls_table(spark, base_dir), spec), path)
+    export_fact(project_fact(calls_table(spark, base_dir), spec), path, embed=["detail"])
     back = spark.read.schema(
         "date string, evaluation string, duration string, channel string, detail variant"
     ).json(path)
@@ -224,11 +224,11 @@ def _fact_schema_ddl(fact: DataFrame) -> str:
 
 
 def export_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the service fact, read it back with the fact's types and compare per column.
+    """Export the service fact, read it back with the fact's types and compare whole rows.
 
-    ``mismatches`` counts, per column, fact values left without an equal
-    read-back value when both sides are compared as multisets (null equals
-    null, NaN equals NaN).
+    Rows are matched as multisets (null equals null, NaN equals NaN). A fact
+    row without a match counts for one column if a row read back is equal in
+    all others, and for every column if there is none.
     """
     spec = load_spec(spark, base_dir, "service")
     fact = project_fact(calls_table(spark, base_dir), spec)
@@ -236,26 +236,25 @@ def export_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     fact_path = f"{run}/fact"
     fact.write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
-    export_fact(fact, f"{run}/export", embed_json=False)
+    export_fact(fact, f"{run}/export")
     back = read_ndjson(spark, f"{run}/export", _fact_schema_ddl(fact))
     names = fact.columns
 
-    def values(df: DataFrame, sign: int) -> DataFrame:
-        cells = F.explode(
-            F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(f"`{n}`").cast("string").alias("value")) for n in names])
-        )
-        return df.select(cells.alias("c"), F.lit(sign).alias("sign")).select("c.*", "sign")
-
-    cells = values(fact, 1).unionByName(values(back, -1))
-    balance = cells.groupBy("dimension", "value").agg(F.sum("sign").alias("left"))
-    mismatches = balance.groupBy("dimension").agg(
-        F.sum(F.when(F.col("left") > 0, F.col("left")).otherwise(0)).cast("long").alias("mismatches")
-    )
-    written = fact.count()
-    read = back.count()
-    return mismatches.select(
-        "dimension", F.lit(written).cast("long").alias("rows_written"), F.lit(read).cast("long").alias("rows_read"), "mismatches"
-    )
+    unmatched = fact.exceptAll(back)
+
+    def without_one(df: DataFrame) -> DataFrame:
+        """Each row once for each column, as a digest of the others."""
+        others = [
+            F.struct(F.lit(n).alias("dimension"), F.sha2(F.to_json(F.struct(*[F.col(f"`{m}`") for m in names if m != n])), 256).alias("rest"))
+            for n in names
+        ]
+        return df.select(F.explode(F.array(*others)).alias("c")).select("c.*")
+
+    explained = without_one(unmatched).join(without_one(back.exceptAll(fact)), ["dimension", "rest"], "left_semi")
+    by_column = {r["dimension"]: r["count"] for r in explained.groupBy("dimension").count().collect()}
+    counts = [df.count() for df in (fact, back, unmatched)]
+    rows = [(n, *counts[:2], max(0, counts[2] - sum(by_column.values()) + by_column.get(n, 0))) for n in names]
+    return spark.createDataFrame(rows, "dimension string, rows_written bigint, rows_read bigint, mismatches bigint")
 
 
 def publish_from_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import json
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 RESERVED_NAMES = ("count", "__time", "segment_day")
 # Rules in the order they are checked; the first broken one is reported.
@@ -151,7 +151,7 @@ class FactSpec:
             if d.name in RESERVED_NAMES:
                 return SpecError("reserved_name", f"output name {d.name!r} is reserved")
         if schema is not None:
-            earlier: set[str] = set()
+            earlier: set[str] = set()  # each is a plain value without fields
             for d in self.dimensions:
                 if not _path_exists(schema, d.value, earlier):
                     return SpecError("missing_path", f"path {d.value!r} of column {d.name!r} is in no record")
@@ -167,11 +167,14 @@ class FactSpec:
 
 
 def _path_exists(schema: StructType, path: str, earlier_outputs: set[str]) -> bool:
+    """Whether a path leads to a value; one through an array of structs gives an array."""
     segments = path.split(".")
     if segments[0].lower() in earlier_outputs:
-        return True
+        return len(segments) == 1
     current: Any = schema
     for segment in segments:
+        while isinstance(current, ArrayType):
+            current = current.elementType
         if not isinstance(current, StructType):
             return False
         match = [f for f in current.fields if f.name.lower() == segment.lower()]
