@@ -174,7 +174,7 @@ def cast_long(value: Column, source_type: str = "string") -> Column:
     survive exactly and ``.5`` gives 0.
     """
     if source_type == "string":
-        whole = F.regexp_replace(value, r"^\s*([+-]?)(\d*)\.\d*\s*$", r"$10$2")
+        whole = F.regexp_replace(value, r"^\s*([+-]?)(?=\.?\d)(\d*)\.\d*\s*$", r"$10$2")
         return whole.try_cast("long")
     if source_type in ("float", "double"):
         return F.when(~F.isnan(value), value.try_cast("long"))

@@ -143,13 +143,14 @@ def daily_grouping_sets(calls: DataFrame) -> DataFrame:
     subtotal rows, telling them apart from real null agents or statuses.
     """
     v = call_view(calls, ["day", "operator", "status"], valid_time=True)
-    grouped = v.groupingSets(
+    counts = v.groupBy("day", "operator", "status").agg(F.count(F.lit(1)).alias("count"))
+    grouped = counts.groupingSets(
         [["day", "operator", "status"], ["day", "operator"], ["day", "status"], ["day"]],
         "day",
         "operator",
         "status",
     ).agg(
-        F.count(F.lit(1)).alias("count"),
+        F.sum("count").alias("count"),
         (F.grouping("operator") == 1).alias("operator_all"),
         (F.grouping("status") == 1).alias("status_all"),
     )

@@ -12,12 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from factflow.operators.calls import call_view
 from factflow.operators.project import project_fact
 from factflow.operators.rollup import ROLLUP_KEY, daily_totals, rollup_daily_count, weekly_totals
 from factflow.plans.pipeline import read_rollup, rollup_columns, typed_for_rollup
 from factflow.plans.service_jobs import late_days
 from factflow.sinks.published import write_day_partitions
+from factflow.sources.tables import read_table
 from factflow.spec import FactSpec
 
 
@@ -63,3 +66,22 @@ def backfill_late(
     write_day_partitions(touched, published_path)
     back = read_rollup(spark, published_path, spec)
     return back.join(days, ROLLUP_KEY, "left_semi").select(*rollup_columns(spec))
+
+
+def stale_counts(published: DataFrame, calls: DataFrame) -> DataFrame:
+    """Days, agents and statuses whose published count is not the number of their records.
+
+    Both sides' counts are added up by group, so a group that one side lacks
+    has 0 there and null agents or statuses meet. Re-deliveries count.
+    """
+    own = call_view(calls, ["day", "operator", "status"], valid_time=True)
+    own = own.groupBy(F.col("day").alias(ROLLUP_KEY), "operator", "status").agg(F.count(F.lit(1)).alias("recomputed"))
+    before = published.select(ROLLUP_KEY, "operator", "status", F.col("count").alias("published"))
+    both = before.unionByName(own, allowMissingColumns=True).groupBy(ROLLUP_KEY, "operator", "status")
+    totals = both.agg(*[F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in ("published", "recomputed")])
+    return totals.where("published <> recomputed")
+
+
+def stale_published_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the published daily counts no longer match the delivered records, to choose days to load again."""
+    return stale_counts(read_table(spark, base_dir, "published_rollup"), read_table(spark, base_dir, "service_calls"))

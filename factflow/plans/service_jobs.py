@@ -257,6 +257,26 @@ def export_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "dimension string, rows_written bigint, rows_read bigint, mismatches bigint")
 
 
+NUMERIC_KEYS = {
+    "type": "json",
+    "fact": {
+        "name": "numeric_keys",
+        "dimensions": [
+            {"name": "identifier", "value": "atendimento.protocolo", "type": "long"},
+            {"name": "client", "value": "cliente.cpf", "type": "long"},
+            {"name": "evaluation", "value": "atendimento.avaliacao", "type": "long"},
+            {"name": "date", "value": "atendimento.data", "isTimeDimension": True, "format": "dd/MM/yyyy HH:mm:ss"},
+            {"name": "status", "value": "atendimento.status"},
+        ],
+    },
+}
+
+
+def numeric_key_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls keyed by 64-bit integers, for joins with systems that number calls and clients."""
+    return project_fact(calls_table(spark, base_dir), FactSpec.from_dict(NUMERIC_KEYS))
+
+
 def publish_from_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the service_daily rollup from its gzip export, as a downstream store would."""
     spec = load_spec(spark, base_dir, "service_daily")
