@@ -57,12 +57,14 @@ def shuffled_place(row_number: Column, rows: int, seed: int = SEED) -> Column:
         keys = F.array(*(F.lit(seed * ROUNDS + i).cast("long") for i in range(ROUNDS)))
         return F.aggregate(keys, start, one_round, lambda cell: cell["x"] * F.lit(b) + cell["y"])
 
+    def walk(n: Column, _: Column) -> Column:
+        return F.when(n < rows, n).otherwise(permuted(n))
+
     outside = a * b - rows
     if not outside:
         return permuted(row_number)
     # One step is always taken; further ones only while the place is outside.
     steps = F.sequence(F.lit(1), F.lit(outside))
-    walk = lambda n, _: F.when(n < rows, n).otherwise(permuted(n))
     return F.transform(
         F.array(permuted(row_number)), lambda n: F.when(n < rows, n).otherwise(F.aggregate(steps, n, walk))
     )[0]
