@@ -37,15 +37,23 @@ def repeat_contacts_7d(calls: DataFrame, window_seconds: int = REPEAT_WINDOW_SEC
     """Per UTC day: contacts, and repeats of a client's call within the window before.
 
     A contact repeats when the same client has another contact strictly
-    earlier and at most ``window_seconds`` before it, on any day.
+    earlier and at most ``window_seconds`` before it, on any day. Each client's
+    times are split into spans of that length, so the contact before is in the
+    same span or is the last of the one before, and no task orders more of a
+    client's times than one span holds.
     """
     v = call_view(calls, ["client", "event_time"], valid_time=True, not_null=["client"], distinct=True)
-    secs = F.unix_seconds(F.col("event_time"))
-    earlier = Window.partitionBy("client").orderBy(secs).rangeBetween(-window_seconds, -1)
-    flagged = v.select(
-        utc_day(F.col("event_time")).alias("day"), (F.count(F.lit(1)).over(earlier) > 0).alias("repeat")
+    span = F.floor(F.unix_seconds("event_time") / window_seconds).alias("span")
+    times = v.groupBy("client", span, "event_time").agg(F.count(F.lit(1)).alias("n"))
+    last = times.groupBy("client", (F.col("span") + 1).alias("span")).agg(F.max("event_time").alias("before"))
+    within = F.lag("event_time").over(Window.partitionBy("client", "span").orderBy("event_time"))
+    flagged = times.withColumn("within", within).join(last, ["client", "span"], "left").select(
+        utc_day(F.col("event_time")).alias("day"),
+        "n",
+        (F.unix_seconds("event_time") - F.unix_seconds(F.coalesce("within", "before")) <= window_seconds).alias("repeat"),
     )
-    return flagged.groupBy("day").agg(F.count(F.lit(1)).alias("contacts"), F.count_if("repeat").alias("repeats"))
+    repeats = F.coalesce(F.sum(F.when(F.col("repeat"), F.col("n"))), F.lit(0)).alias("repeats")
+    return flagged.groupBy("day").agg(F.sum("n").alias("contacts"), repeats)
 
 
 REPEAT_CONTACTS_7D_SQL = with_calls("""

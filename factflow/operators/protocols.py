@@ -72,15 +72,15 @@ WHERE n > 1 GROUP BY 1, 2
 
 
 def protocol_reopen_rate_daily(calls: DataFrame) -> DataFrame:
-    """Per UTC day: contacts, and those reopening a protocol already seen earlier."""
-    c = _contacts(calls, [])
-    flagged = c.select(
-        utc_day(F.col("event_time")).alias("day"),
-        (F.row_number().over(_contact_order()) > 1).alias("reopens"),
-    )
-    agg = flagged.groupBy("day").agg(
-        F.count(F.lit(1)).alias("contacts"), F.count_if("reopens").alias("reopened")
-    )
+    """Per UTC day: contacts, and those reopening a protocol already seen earlier.
+
+    All contacts of a protocol reopen it but one on its first day, so counts by
+    protocol and day are enough, and a protocol never has more rows than days.
+    """
+    days = _contacts(calls, []).groupBy("protocol", utc_day(F.col("event_time")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    opens = F.col("day") == F.min("day").over(Window.partitionBy("protocol"))
+    counted = days.select("day", "n", (F.col("n") - opens.cast("int")).alias("reopening"))
+    agg = counted.groupBy("day").agg(F.sum("n").alias("contacts"), F.sum("reopening").alias("reopened"))
     return agg.withColumn("rate", F.col("reopened") / F.col("contacts"))
 
 
