@@ -9,6 +9,7 @@ they read back from there.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from factflow.functions.convert import parse_event_time, utc_day
 from factflow.operators import clients, daily, models, protocols, quality, sketches
 from factflow.operators.sql_common import with_calls
-from factflow.operators.project import dimension_columns, fact_columns, project_fact
+from factflow.operators.project import dimension_columns, project_fact
 from factflow.operators.rollup import ROLLUP_KEY
 from factflow.plans.pipeline import export_fact, publish_rollup, read_rollup, write_load_report
 from factflow import spec as spec_module
@@ -288,30 +289,23 @@ def publish_from_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_rollup(spark, result.path, spec)
 
 
-def apply_all_valid_specs(spark: SparkSession, base_dir: str, load_time: dt.datetime = NO_TIME_LOAD_TIME) -> DataFrame:
-    """Build one fact table per valid spec of the spec table in a single pass over the records.
+def apply_all_valid_specs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the fact table of every valid spec, each in a folder of its own with the spec's columns.
 
-    Each record yields one row per valid spec: the spec's fact name and the
-    fact row as JSON text. The result is written partitioned by fact name,
-    one folder per fact table, and read back.
+    What comes back is read from those tables: one row per fact row, with the
+    fact's name and the row as JSON text, since the tables' columns differ.
     """
     calls = calls_table(spark, base_dir)
     texts = [r["spec_json"] for r in read_table(spark, base_dir, "fact_specs").select("spec_json").collect()]
-    specs = [FactSpec.from_json(t) for t in texts]
-    valid = [s for s in specs if s.first_error(calls.schema) is None]
+    valid = [s for s in map(FactSpec.from_json, texts) if s.first_error(calls.schema) is None]
     if not valid:
         raise ValueError("no valid spec in the spec table")
-    per_spec = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(s.name).alias("fact_name"), F.to_json(F.struct(*fact_columns(calls, s))).alias("fact"))
-                for s in valid
-            ]
-        )
-    )
-    path = f"{new_run_dir(spark, 'all_specs')}/facts"
-    calls.select(per_spec.alias("f")).select("f.*").write.mode("overwrite").partitionBy("fact_name").parquet(path)
-    return spark.read.parquet(path).select("fact_name", "fact")
+    run, written = new_run_dir(spark, "all_specs"), []
+    for spec in valid:
+        path = f"{run}/{spec.name}"
+        project_fact(calls, spec).write.parquet(path)
+        written.append(spark.read.parquet(path).select(F.lit(spec.name).alias("fact_name"), F.to_json(F.struct("*")).alias("fact")))
+    return reduce(DataFrame.union, written)
 
 
 BACKFILL_CUTOFF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)

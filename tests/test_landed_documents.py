@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factflow.functions.jsontext import is_json_container_text
 from factflow.operators.project import project_fact
+from factflow.plans import service_jobs
 from factflow.plans.pipeline import load_documents
 from factflow.spec import FactSpec, SpecError
 
@@ -70,3 +71,12 @@ def test_paths_through_lists_and_below_outputs(spark):
     assert "a" in row.kinds and "b" in row.kinds
     assert spec(("kinds", "contacts.none", None)).first_error(df.schema).rule == "missing_path"
     assert spec(("c", "c", None), ("d", "c.x", None)).first_error(df.schema).rule == "missing_path"
+
+
+def test_every_valid_spec_gives_a_fact_table(spark, sf_small):
+    facts = service_jobs.apply_all_valid_specs(spark, sf_small)
+    valid = service_jobs.validate_fact_specs(spark, sf_small).where("valid").select("fact_name").collect()
+    calls = spark.read.parquet(f"{sf_small}/service_calls.parquet").count()
+    assert {(r.fact_name, r["count"]) for r in facts.groupBy("fact_name").count().collect()} == {(r.fact_name, calls) for r in valid}
+    row = json.loads(facts.where("fact_name = 'service_daily'").first().fact)
+    assert isinstance(row, dict) and row
