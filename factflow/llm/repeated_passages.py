@@ -70,6 +70,13 @@ def windows_around(places: np.ndarray, n_words: int) -> np.ndarray:
     return starts[(starts >= 0) & (starts <= n_words - WINDOW)]
 
 
+def first_windows(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` parted into the first window of each kind in this document, and the later ones."""
+    first = np.zeros(len(starts), bool)
+    first[np.unique(run_hashes(words, WINDOW)[starts], return_index=True)[1]] = True
+    return starts[first], starts[~first]
+
+
 def window_runs(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """(pivot hash, first start, window hashes) for runs of neighbouring windows that share a pivot."""
     if not len(starts):
@@ -118,8 +125,10 @@ def later_windows(texts: DataFrame, anchored: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text, places in zip(*batch.columns, strict=True):
                 words = word_hashes((text.as_py() or b"").split())
-                starts = windows_around(places.values.to_numpy(), len(words))
+                starts, repeats = first_windows(words, windows_around(places.values.to_numpy(), len(words)))
                 rows.extend((key, doc_id.as_py(), start, hashes) for key, start, hashes in window_runs(words, starts))
+                # Windows that this document already holds need no comparison; any task may take them.
+                rows.extend((doc_id.as_py() ^ start, doc_id.as_py(), start, [None]) for start in repeats.tolist())
             columns = zip(*rows, strict=True) if rows else ((), (), (), ())
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
@@ -132,7 +141,7 @@ def later_windows(texts: DataFrame, anchored: DataFrame) -> DataFrame:
     each = each.select("pivot", "hash", "doc_id", (F.col("start") + F.col("step")).alias("start"))
     # Rows with equal doc_id and start are copies of a row, not earlier text.
     order = F.rank().over(Window.partitionBy("pivot", "hash").orderBy("doc_id", "start"))
-    later = each.withColumn("order", order).filter("order > 1")
+    later = each.withColumn("order", order).filter("order > 1 or hash is null")
     return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
