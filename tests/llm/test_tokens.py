@@ -29,6 +29,14 @@ def test_ids_are_those_of_the_same_vocabulary_elsewhere(encoder):
         assert encoder.token_bytes[ids].sum() == len((text or "").encode())
 
 
+@pytest.mark.parametrize("text", ["a{}b", "a{} b\n{}", "{}é", "{}", "it's{}, {}\n1"])
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000", " \t\r\n"])
+def test_very_long_white_space(encoder, text, space):
+    other = Tokenizer.from_file(tokens.default_tokenizer().replace(".tiktoken", ".json"))
+    text = text.replace("{}", space * (1_200_000 // len(space)))
+    assert encoder.encode(text).tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_make_up_their_documents(spark, encoder):
     rows = odd_texts() + TEXTS + [(i, " ".join(words(i, i))) for i in range(100, 160)]
     rows = [r for r in rows if r[0] is not None and r[0] != 6]
