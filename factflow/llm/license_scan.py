@@ -1,25 +1,22 @@
 """Finds licence notices in documents, also edited and partial ones.
 
-Texts are cut into overlapping windows of WINDOW words. A window's MinHash
-bands, of one row each, are looked up among those of the templates' windows.
-With BANDS bands, a window that shares one of its four 5-word shingles with a
-template's window meets it with probability 1 - (3/4)^16 = 0.99, one that
-shares two with 0.99998; and every shingle lies in two windows. What was
-retrieved is then verified by exact containment: the share of the template's
-shingles that the document's retrieved windows hold must reach CONTAINMENT.
+Texts are cut into shingles of SHINGLE consecutive words. Every shingle of a
+document is looked up among those of the templates, so the containment is
+exact: the share of the template's different shingles that the document holds.
+It must reach CONTAINMENT. A template with fewer words is a single shingle of
+as many words as it has.
 
 Everything runs as DataFrame operations; the templates are a short list that
-the caller gives, and are broadcast below TEMPLATE_WINDOWS windows only.
+the caller gives, and are broadcast up to TEMPLATE_SHINGLES shingles only.
 
-Defined cases: texts and templates with fewer than five words have no
-shingles and match nothing; null texts have no words; rows that share a doc_id
-count as one document, also those without one; empty tables give an empty
-result.
+Defined cases: templates without words match nothing; null texts have no
+words; rows that share a doc_id count as one document, also those without one;
+empty tables give an empty result.
 """
 
 from __future__ import annotations
 
-import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +24,8 @@ from pyspark.sql import functions as F
 from factflow.llm.tables import saved
 
 SHINGLE = 5
-WINDOW = 8
-STRIDE = 2
-BANDS = 16
 CONTAINMENT = 0.8
-TEMPLATE_WINDOWS = 100_000
+TEMPLATE_SHINGLES = 100_000
 
 # Notices by which common licences are declared, as their publishers word them.
 NOTICES = {
@@ -52,55 +46,45 @@ NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-# Random signed masks: the smallest shingle hash after XOR with one is a MinHash.
-_MASKS = [random.Random(band).getrandbits(64) - 2**63 for band in range(BANDS)]
 
-
-def windows(texts: DataFrame, stride: int) -> DataFrame:
-    """(id, at, shingles): the shingle hashes of each window that starts at a multiple of ``stride`` words."""
+def word_hashes() -> Column:
+    """Hashes of the lower-case words of the column ``text``."""
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    hashed = texts.select("id", F.transform(words, lambda w: F.xxhash64(w)).alias("w"))
-    hashed = hashed.filter(F.size("w") >= SHINGLE)
-    starts = F.sequence(F.lit(0), F.size("w") - SHINGLE, F.lit(stride))
-    window = F.transform(starts, lambda i: F.struct(i.alias("at"), *(F.get("w", i + k).alias(f"w{k}") for k in range(WINDOW))))
-    rows = hashed.select("id", F.explode(window).alias("v")).select("id", "v.*")
-    shingles = [
-        F.when(F.col(f"w{k + SHINGLE - 1}").isNotNull(), F.xxhash64(*(f"w{j}" for j in range(k, k + SHINGLE)))).alias(f"s{k}")
-        for k in range(WINDOW - SHINGLE + 1)
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def shingles(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """(id, at, size, shingle) for every ``size`` consecutive words of the column ``w``; ``at`` counts words from 0."""
+    starts = F.when(F.size("w") >= min(sizes), F.sequence(F.lit(0), F.size("w") - min(sizes)))
+    places = texts.select("id", "w", F.explode(starts).alias("at"))
+    each = [
+        F.struct(
+            F.lit(size).alias("size"),
+            F.when(F.size("w") - F.col("at") >= size, F.xxhash64(*(F.get("w", F.col("at") + k) for k in range(size)))).alias("shingle"),
+        )
+        for size in sizes
     ]
-    return rows.select("id", "at", *shingles)
-
-
-def shingle_columns() -> list[Column]:
-    return [F.col(f"s{k}") for k in range(WINDOW - SHINGLE + 1)]
-
-
-def bands() -> Column:
-    """One row for each band: its number and the window's smallest masked shingle hash."""
-    smallest = [F.least(*(s.bitwiseXOR(F.lit(mask)) for s in shingle_columns())) for mask in _MASKS]
-    return F.posexplode(F.array(*smallest)).alias("band", "value")
+    return places.select("id", "at", F.explode(F.array(*each)).alias("s")).select("id", "at", "s.*").filter("shingle is not null")
 
 
 def scan(docs: DataFrame, templates: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """One row per document and template found in it: doc_id, license, containment, first_word.
 
-    ``templates`` has the columns license and text.
+    ``templates`` has the columns license and text; ``first_word`` is the place
+    of the first shingle that the document shares with the template.
     """
-    named = templates.select(F.col("license").alias("id"), "text")
-    template_windows = saved(windows(named, 1), "license-windows")
-    bounded = template_windows.limit(TEMPLATE_WINDOWS + 1).count() <= TEMPLATE_WINDOWS
-    small = F.broadcast if bounded else lambda df: df
-    keys = template_windows.select(bands(), F.col("id").alias("license")).distinct()
-
-    texts = windows(docs.select(F.col("doc_id").alias("id"), "text"), STRIDE)
-    met = texts.select("id", "at", F.array(*shingle_columns()).alias("shingles"), bands()).join(small(keys), ["band", "value"])
-    held = met.select("id", "license", "at", F.explode("shingles").alias("shingle"))
-
-    shingles = template_windows.select(F.col("id").alias("license"), F.explode(F.array(*shingle_columns())).alias("shingle"))
-    shingles = shingles.filter("shingle is not null").distinct()
-    totals = shingles.groupBy("license").agg(F.count(F.lit(1)).alias("total"))
-    shared = held.join(small(shingles), ["license", "shingle"]).groupBy("id", "license")
-    found = shared.agg(F.size(F.collect_set("shingle")).alias("n"), F.min("at").alias("first_word"))
+    named = templates.select("license", word_hashes().alias("w"))
+    named = named.select(F.struct("license", F.least(F.size("w"), F.lit(SHINGLE)).alias("size")).alias("id"), "w")
+    wanted = shingles(named, [*range(1, SHINGLE + 1)]).filter("size = id.size").select("id.license", "size", "shingle").distinct()
+    wanted = saved(wanted, "license-shingles")
+    small = F.broadcast if wanted.limit(TEMPLATE_SHINGLES + 1).count() <= TEMPLATE_SHINGLES else lambda df: df
+    totals = wanted.groupBy("license").agg(F.count(F.lit(1)).alias("total"))
+
+    sizes = sorted(r[0] for r in wanted.select("size").distinct().collect()) or [SHINGLE]
+    texts = docs.select(F.col("doc_id").alias("id"), word_hashes().alias("w"))
+    held = shingles(texts, sizes).join(small(wanted), ["size", "shingle"])
+    shared = held.groupBy("id", "license", "size", "shingle").agg(F.min("at").alias("at"))
+    found = shared.groupBy("id", "license").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first_word"))
     share = found.join(small(totals), "license").withColumn("containment", F.col("n") / F.col("total"))
     return share.filter(F.col("containment") >= containment).select(F.col("id").alias("doc_id"), "license", "containment", "first_word")
 

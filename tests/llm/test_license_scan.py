@@ -22,6 +22,21 @@ def test_notices(spark):
     assert all(r.containment == 1 for r in found if r.doc_id != 900)
 
 
+def test_no_notice_is_missed(spark):
+    """Each notice stands once among other words, in many documents."""
+    rows = [(i, " ".join([*words(i, 9 + i % 4), "Released under the MIT License.", *words(-i, 9)])) for i in range(1, 2001)]
+    templates = spark.createDataFrame([("MIT", "Released under the MIT License.")], "license string, text string")
+    found = license_scan.scan(table(spark, rows), templates).collect()
+    assert {(r.doc_id, r.first_word) for r in found} == {(i, 9 + i % 4) for i in range(1, 2001)}
+
+
+def test_short_templates(spark):
+    templates = spark.createDataFrame([("reserved", "All rights reserved."), ("CC0", "CC0"), ("none", " . ")], "license string, text string")
+    rows = [(1, "(c) A. Body. ALL RIGHTS\nRESERVED"), (2, "all rights are reserved"), (3, "cc0"), (4, "All rights reserved, not CC0")]
+    found = license_scan.scan(table(spark, rows), templates).collect()
+    assert {(r.doc_id, r.license, r.containment) for r in found} == {(1, "reserved", 1), (3, "CC0", 1), (4, "reserved", 1), (4, "CC0", 1)}
+
+
 def test_empty_tables(spark):
     templates = spark.createDataFrame([], "license string, text string")
     assert license_scan.scan(table(spark, odd_texts()), templates).count() == 0
