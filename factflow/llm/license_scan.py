@@ -17,6 +17,7 @@ empty tables give an empty result.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,61 @@ NOTICES = {
     "http://www.apache.org/licenses/LICENSE-2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0": "GNU General Public License, version 3",
     "GPL (header)": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
     "Public License as published by the Free Software Foundation",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "All rights reserved": "All rights reserved.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+    "for any damages arising from the use of this software",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
 }
 
+# Names by which texts declare a licence, with their versions. They are short
+# enough that a name with another version stays below CONTAINMENT.
+NAMES = {
+    "GPL": ("GNU General Public License", ["1", "2"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "LGPL (library)": ("GNU Library General Public License", ["2"]),
+    "AGPL": ("GNU Affero General Public License", ["3"]),
+    "GFDL": ("GNU Free Documentation License", ["1.1", "1.2", "1.3"]),
+    "EPL": ("Eclipse Public License", ["1.0", "2.0"]),
+    "MPL": ("Mozilla Public License", ["1.0", "1.1", "2.0"]),
+    "CDDL": ("Common Development and Distribution License", ["1.0", "1.1"]),
+    "EUPL": ("European Union Public Licence", ["1.1", "1.2"]),
+    "AFL": ("Academic Free License", ["2.1", "3.0"]),
+    "OSL": ("Open Software License", ["2.1", "3.0"]),
+    "Artistic": ("Artistic License", ["1.0", "2.0"]),
+}
+VERSION_WORDS = {"": "version ", " (v)": "v"}
+UNVERSIONED = {"ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause", "CC0": "CC0", "WTFPL": "WTFPL"}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+TEXTS = Path(__file__).parent / "license_texts"
+
+
+def known_templates() -> dict[str, str]:
+    """Notices, names with versions, and whole licence texts, by the name that the result gives them."""
+    found = {f"{name} (name)": text for name, text in UNVERSIONED.items()}
+    for kind, (name, versions) in NAMES.items():
+        found |= {f"{kind}-{v} (name){way}": f"{name} {word}{v}" for v in versions for way, word in VERSION_WORDS.items()}
+    for short, name in CREATIVE_COMMONS.items():
+        for v in CREATIVE_COMMONS_VERSIONS:
+            found |= {f"CC-{short}-{v} (name)": f"Creative Commons {name} {v}", f"CC-{short}-{v} (short)": f"CC {short} {v}"}
+    return NOTICES | found | {f"{file.stem} (text)": file.read_text("utf-8") for file in sorted(TEXTS.glob("*.txt"))}
+
 
 def word_hashes() -> Column:
     """Hashes of the lower-case words of the column ``text``."""
@@ -91,5 +138,5 @@ def scan(docs: DataFrame, templates: DataFrame, containment: float = CONTAINMENT
 
 def document_licenses(spark, folder: str) -> DataFrame:
     """The licence notices found in each document."""
-    templates = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    templates = spark.createDataFrame(list(known_templates().items()), "license string, text string")
     return scan(spark.read.parquet(f"{folder}/documents.parquet"), templates)

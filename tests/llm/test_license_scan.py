@@ -37,6 +37,26 @@ def test_short_templates(spark):
     assert {(r.doc_id, r.license, r.containment) for r in found} == {(1, "reserved", 1), (3, "CC0", 1), (4, "reserved", 1), (4, "CC0", 1)}
 
 
+def test_common_licenses(spark):
+    known = license_scan.known_templates()
+    templates = spark.createDataFrame(list(known.items()), "license string, text string")
+    declared = {
+        "GPL-2.0": ("Licensed under the GNU General Public License, version 2.", "GPL-2 (name)"),
+        "GPL-3.0": ("Licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        "LGPL": ("Under the GNU Lesser General Public License v2.1 or later", "LGPL-2.1 (name) (v)"),
+        "AGPL": ("See the GNU Affero General Public License, version 3", "AGPL-3 (name)"),
+        "ISC": ("Published under the ISC license", "ISC (name)"),
+        "CC BY-SA": ("This text is available under CC BY-SA 3.0", "CC-BY-SA-3.0 (short)"),
+        "CC0": ("Dedicated by CC0", "CC0 (name)"),
+        "EPL": ("Terms of the Eclipse Public License, Version 2.0, apply", "EPL-2.0 (name)"),
+        "none": ("All rights reserved.", "All rights reserved"),
+    }
+    rows = list(enumerate(text for text, _ in declared.values()))
+    found = license_scan.scan(table(spark, rows + [(100, "x " + known["GPL-2.0 (text)"])]), templates).collect()
+    assert {(r.doc_id, r.license) for r in found if r.doc_id < 100} == {(i, name) for i, (_, name) in enumerate(declared.values())}
+    assert (100, "GPL-2.0 (text)", 1) in {(r.doc_id, r.license, r.containment) for r in found}
+
+
 def test_empty_tables(spark):
     templates = spark.createDataFrame([], "license string, text string")
     assert license_scan.scan(table(spark, odd_texts()), templates).count() == 0
