@@ -170,6 +170,26 @@ def line_classes(docs: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
     )
 
 
+def classed_lines(docs: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
+    """One row per line of every document: doc_id, line_no, line_id, copies, class_id and whether it stays.
+
+    Of each class one line stays, the first by doc_id and line_no; those
+    without a doc_id come last. Blank lines part paragraphs and all stay.
+    """
+    lines = document_lines(docs).select("doc_id", "line_no", "line_id", (~F.col("line").rlike(r"\S")).alias("blank"))
+    # Repeated rows are told apart by a number, which is written to stay the same.
+    lines = saved(lines.withColumn("place", F.monotonically_increasing_id()), "placed-lines")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no", "place")
+    classes = line_classes(docs, group_size).select("line_id", "copies", "class_id")
+    firsts = lines.groupBy("line_id").agg(F.min(place).alias("first"))
+    classes = saved(classes.join(firsts, "line_id"), "line-classes")
+    kept = classes.groupBy("class_id").agg(F.min("first")["place"].alias("kept"))
+    stays = (F.col("blank") | (F.col("place") == F.col("kept"))).alias("stays")
+    return lines.join(saved(classes.drop("first").join(kept, "class_id"), "kept-lines"), "line_id").select(
+        "doc_id", "line_no", "line_id", "copies", "class_id", stays
+    )
+
+
 def document_line_classes(spark, folder: str) -> DataFrame:
-    """Every different line of the documents with its copies and its class of near-equal lines."""
-    return line_classes(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Every line of the documents with its class of near-equal lines and whether it stays."""
+    return classed_lines(spark.read.parquet(f"{folder}/documents.parquet"))
