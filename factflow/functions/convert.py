@@ -141,8 +141,9 @@ def is_numeric_text(text: Column) -> Column:
 
 
 def finite_number(text: Column) -> Column:
-    """Numeric text as a 64-bit float; null for anything else, NaN included."""
-    return F.when(is_numeric_text(text), strip_space(text).try_cast("double"))
+    """Numeric text as a 64-bit float; null for anything else, NaN and numbers too large for it included."""
+    number = strip_space(text).try_cast("double")
+    return F.when(is_numeric_text(text) & (F.abs(number) < float("inf")), number)
 
 
 def number_or_nan(text: Column, to: str = "double") -> Column:

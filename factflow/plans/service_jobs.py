@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factflow.functions.convert import parse_event_time, utc_day
-from factflow.operators import clients, daily, models, protocols, quality, sketches
+from factflow.operators import clients, daily, models, protocols, quality, sketches, topics
 from factflow.operators.sql_common import with_calls
 from factflow.operators.project import dimension_columns, project_fact
 from factflow.operators.rollup import ROLLUP_KEY
@@ -23,6 +23,7 @@ from factflow.plans.pipeline import export_fact, publish_rollup, read_rollup, wr
 from factflow import spec as spec_module
 from factflow.session import new_run_dir, ship_by_value
 from factflow.sinks.ndjson import read_ndjson
+from factflow.sources.recovery import recover_records
 from factflow.sources.tables import load_spec, read_table
 from factflow.spec import FactSpec, spec_error_code
 
@@ -371,6 +372,18 @@ def file_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit(read_table(spark, base_dir, "landing_lines"))
 
 
+def recover_broken_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts from the readable part of invalid documents; those without a readable end are listed beside the run."""
+    recovered = recover_records(read_table(spark, base_dir, "landing_documents"), load_spec(spark, base_dir, "service"), "doc_id")
+    recovered.unreadable.write.parquet(f"{new_run_dir(spark, 'recovery')}/unreadable_ends")
+    return recovered.facts
+
+
+def daily_contact_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What customers called about each day."""
+    return topics.daily_contact_topics(calls_table(spark, base_dir))
+
+
 def infer_merged_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed .json file and leaf field: the merged type across its records."""
     from factflow.sources.landing import infer_merged_schema as infer

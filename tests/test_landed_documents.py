@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import json
 import os
@@ -80,3 +81,21 @@ def test_every_valid_spec_gives_a_fact_table(spark, sf_small):
     assert {(r.fact_name, r["count"]) for r in facts.groupBy("fact_name").count().collect()} == {(r.fact_name, calls) for r in valid}
     row = json.loads(facts.where("fact_name = 'service_daily'").first().fact)
     assert isinstance(row, dict) and row
+
+
+def test_paths_through_lists_of_a_landed_document(spark, scratch_dir):
+    """Values of all elements in order, with repeats and nulls; a record with one object instead of a list still works."""
+    cases = [
+        {"id": "a", "Contacts": [{"call": {"status": "open"}}, {"call": None}, {"call": {"status": "open"}}, {"CALL": {"Status": 4}}]},
+        {"id": "b", "contacts": []},
+        {"id": "c", "contacts": {"call": {"status": "closed"}}},
+        {"id": "d"},
+        {"id": "e", "contacts": [{"call": [{"status": "x"}, {"status": "y"}]}, {"call": {"status": "z"}}]},
+    ]
+    write(f"{scratch_dir}/in", "a.json", json.dumps(cases))
+    columns = spec(("id", "id", None), ("statuses", "contacts.call.status", "text"))
+    fact, _ = load_documents(spark, f"{scratch_dir}/in", columns, f"{scratch_dir}/out", dt.datetime(2024, 1, 1))
+    found = {r.id: r.statuses for r in fact.collect()}
+    assert found == {"a": "[open, null, open, 4]", "b": "[]", "c": "closed", "d": None, "e": "[x, y, z]"}
+    with pytest.raises(SpecError, match="missing_path"):
+        load_documents(spark, f"{scratch_dir}/in", spec(("x", "contacts.call.none", None)), f"{scratch_dir}/never")
