@@ -34,7 +34,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,8 @@ from factflow.session import ship_by_value
 
 SHINGLE = 5
 PERCENT = 80
-HOT = 2**16
+HOT = 2**18
+HOT_IN_BATCH = 4
 SMALL_GROUP = 256
 BLOCK_SHINGLES = 2**22
 DEALS = 3
@@ -75,8 +76,8 @@ def signature(hashes: np.ndarray, width: int) -> int:
 
 
 def width_for(size: int) -> int:
-    """Bits of the signature of a set: two to four for each shingle."""
-    return max(64, 2 ** (2 * size - 1).bit_length())
+    """Bits of the signature of a set: one to two for each shingle."""
+    return max(64, 2 ** size.bit_length())
 
 
 def narrowed(bits: int, width: int, wanted: int) -> int:
@@ -98,7 +99,7 @@ class SignatureTree:
     be connected by equal values.
     """
 
-    def __init__(self, sizes: list[int], signatures: list[int], links: Callable[[int, int], bool], labels: list | None = None):
+    def __init__(self, sizes: Sequence[int], signatures: Sequence[int], links: Callable[[int, int], bool], labels: list | None = None):
         self.links, self.found = links, []
         self.order = sorted(range(len(sizes)), key=lambda i: (sizes[i], signatures[i]))
         first: dict = {}
@@ -165,23 +166,25 @@ class SignatureTree:
         return self.found
 
 
-def possible_links(sizes: list[int], raw: list[bytes]) -> list[tuple[int, int]]:
+def possible_links(sizes: Sequence[int], raw: Sequence[bytes]) -> list[tuple[int, int]]:
     """Pairs that connect all sets which may link by their signatures."""
-    width = 8 * min(map(len, raw))
-    signatures = [narrowed(int.from_bytes(bits, "little"), 8 * len(bits), width) for bits in raw]
+    signatures, widths = [int.from_bytes(bits, "little") for bits in raw], [8 * len(bits) for bits in raw]
+    least = min(widths)
 
     def similar(i: int, j: int) -> bool:
-        a, b = signatures[i], signatures[j]
+        # Sets that can link have about the same size, and so signatures of about the same width.
+        width = min(widths[i], widths[j])
+        a, b = narrowed(signatures[i], widths[i], width), narrowed(signatures[j], widths[j], width)
         # A bit that only one of the two has stands for a shingle that only it has.
         return may_link(sizes[i], sizes[j], min(sizes[i] - (a & ~b).bit_count(), sizes[j] - (b & ~a).bit_count()))
 
-    return SignatureTree(sizes, signatures, similar).connect()
+    return SignatureTree(sizes, [narrowed(s, w, least) for s, w in zip(signatures, widths, strict=True)], similar).connect()
 
 
 def exact_links(sets: list[np.ndarray], labels: list | None = None) -> list[tuple[int, int]]:
     """Pairs that connect all sets with a similarity of PERCENT or more."""
     sizes = [len(s) for s in sets]
-    width = 4 * width_for(max(sizes))
+    width = 8 * width_for(max(sizes))
 
     def similar(i: int, j: int) -> bool:
         return may_link(sizes[i], sizes[j], len(np.intersect1d(sets[i], sets[j], assume_unique=True)))
@@ -196,8 +199,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def hot_shingles(docs: DataFrame) -> np.ndarray:
     """The hashes of at most HOT shingles, the most frequent ones, sorted.
 
-    Each batch reports what one in 1000 of its documents holds. The order of
-    shingles only decides how many sets meet, so these counts are enough.
+    Each batch reports what at least HOT_IN_BATCH of its documents hold. The
+    order of shingles only decides how many sets meet, so these counts are enough.
     """
     ship_by_value(sys.modules[__name__])
 
@@ -205,13 +208,20 @@ def hot_shingles(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             sets = [shingle_set(text.as_py()) for text in batch.column(1)]
             hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts > max(3, len(sets) // 1000)
+            often = counts >= HOT_IN_BATCH
             yield pa.RecordBatch.from_arrays([pa.array(hashes[often]), pa.array(counts[often])], ["hash", "n"])
 
     counts = texts_of(docs).mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     return np.sort([r.hash for r in counts.orderBy(F.desc("n"), "hash").limit(HOT).select("hash").collect()]).astype(np.int64)
 
 
+def is_among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 def described_sets(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, set_id, size, signature, and the shingles of which a linked set has one."""
     hot = docs.sparkSession.sparkContext.broadcast(hot_shingles(docs))
@@ -222,7 +232,7 @@ def described_sets(docs: DataFrame) -> DataFrame:
             for text in batch.column(1):
                 hashes = shingle_set(text.as_py())
                 size = len(hashes)
-                late = np.isin(hashes, hot.value, assume_unique=True)
+                late = is_among(hashes, hot.value)
                 first = np.concatenate([hashes[~late], hashes[late]])[: size - -(-PERCENT * size // 100) + 1]
                 width = width_for(size)
                 rows.append((set_id(hashes), size, signature(hashes, width).to_bytes(width // 8, "little"), first))
@@ -243,21 +253,21 @@ def clusters(described: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, done = set(), set()
+            links = set()
             for members in batch.column(0):
-                group = sorted((m["set_id"], m["size"], m["signature"]) for m in members.as_py())
-                ids, sizes, signatures = map(list, zip(*group, strict=True))
-                if tuple(ids) not in done:
-                    done.add(tuple(ids))
-                    links |= {(ids[i], ids[j]) for i, j in possible_links(sizes, signatures)}
+                ids, sizes, signatures = zip(*(m.values() for m in members.as_py()), strict=True)
+                links |= {(ids[i], ids[j]) for i, j in possible_links(sizes, signatures)}
             yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     shared = described.select(F.explode("first").alias("shingle"), "set_id").repartition("shingle").distinct()
     groups = shared.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = saved(shared.join(groups, "shingle"), "shared-shingles")
     known = described.groupBy("set_id").agg(F.first("size").alias("size"), F.first("signature").alias("signature"))
-    small = met.filter(F.col("n") <= SMALL_GROUP).join(known, "set_id")
-    members = small.groupBy("shingle").agg(F.collect_list(F.struct("set_id", "size", "signature")).alias("members"))
+    small = met.filter(F.col("n") <= SMALL_GROUP).groupBy("shingle").agg(F.sort_array(F.collect_list("set_id")).alias("ids"))
+    # Near copies meet at many shingles; each different group is compared once.
+    different = small.select("ids").distinct().select(F.xxhash64("ids").alias("ids"), F.explode("ids").alias("set_id"))
+    members = different.join(known, "set_id").groupBy("ids")
+    members = members.agg(F.collect_list(F.struct("set_id", "size", "signature")).alias("members"))
     links = members.select("members").mapInArrow(compare, "a long, b long")
     # With the frequent shingles last, sets meet in large groups only where most of each set is common.
     links = links.union(met.filter(F.col("n") > SMALL_GROUP).select("a", F.col("set_id").alias("b")))
