@@ -23,6 +23,7 @@ from factflow.plans.pipeline import export_fact, publish_rollup, read_rollup, wr
 from factflow import spec as spec_module
 from factflow.session import new_run_dir, ship_by_value
 from factflow.sinks.ndjson import read_ndjson
+from factflow.sources import inference
 from factflow.sources.recovery import recover_records
 from factflow.sources.tables import load_spec, read_table
 from factflow.spec import FactSpec, spec_error_code
@@ -386,10 +387,7 @@ def daily_contact_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def infer_merged_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed .json file and leaf field: the merged type across its records."""
-    from factflow.sources.landing import infer_merged_schema as infer
-
-    lines = read_table(spark, base_dir, "landing_lines").where(F.col("file_path").endswith(".json"))
-    return infer(lines)
+    return inference.infer_merged_schema(read_table(spark, base_dir, "landing_lines").where(F.col("file_path").endswith(".json")))
 
 
 # Approximate answers and samples.
