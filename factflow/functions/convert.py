@@ -194,8 +194,3 @@ def duration_seconds(text: Column, fmt: str) -> Column:
 def duration_text(value: Column) -> Column:
     """A duration kept as unvalidated text."""
     return value.cast("string")
-
-
-def day_index(day: Column) -> Column:
-    """Days since 1970-01-01 for a date."""
-    return F.unix_date(day)
