@@ -44,22 +44,27 @@ def approx_duration_percentiles(calls: DataFrame, accuracy: int = QUANTILE_ACCUR
     ).select("operator", "calls", F.col("p")[0].cast("long").alias("p50"), F.col("p")[1].cast("long").alias("p90"))
 
 
-def _local_candidates(k: int, share: float):
+def add_to_summary(counts: dict[str, int], more: dict[str, int], capacity: int) -> dict[str, int]:
+    """Misra-Gries summary of at most ``capacity`` keys: a key with more than one in ``capacity`` of all rows stays in it.
+
+    If there are more keys, the count of the first one to go is taken off those that stay.
+    """
+    both = {key: counts.get(key, 0) + more.get(key, 0) for key in counts.keys() | more.keys()}
+    if len(both) <= capacity:
+        return both
+    ranked = sorted(both.items(), key=lambda kv: (-kv[1], kv[0]))
+    cut = ranked[capacity][1]
+    return {key: n - cut for key, n in ranked[:capacity]}
+
+
+def _local_candidates(capacity: int):
     def candidates(batches):
         import pandas as pd
 
-        counts: dict = {}
-        total = 0
+        counts: dict[str, int] = {}
         for pdf in batches:
-            vc = pdf["key"].value_counts()
-            total += int(vc.sum())
-            for key, n in vc.items():
-                counts[key] = counts.get(key, 0) + int(n)
-        if not counts:
-            return
-        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
-        keep = {key for key, n in ranked[:k]} | {key for key, n in ranked if n > share * total}
-        yield pd.DataFrame({"key": sorted(keep)})
+            counts = add_to_summary(counts, pdf["key"].value_counts().to_dict(), capacity)
+        yield pd.DataFrame({"key": sorted(counts)}, dtype="object")
 
     return candidates
 
@@ -67,9 +72,9 @@ def _local_candidates(k: int, share: float):
 def heavy_hitters(keys: DataFrame, k: int = 20, eps: float = 0.0005, delta: float = 0.001, seed: int = 17) -> DataFrame:
     """The ``k`` most frequent values of column ``key`` with over-estimated counts.
 
-    Candidates are each partition's own ``k`` most frequent keys plus every
-    key holding more than ``eps`` of the partition; a key holding more than
-    ``eps`` of all rows must do so in some partition, so it is never missed.
+    Candidates come from a summary of fixed size for each partition, which
+    has every key holding more than ``eps`` of its rows; a key holding more
+    than ``eps`` of all rows must do so in some partition, so it is never missed.
     Counts come from a Count-Min sketch of ``ceil(e / eps)`` columns and
     ``ceil(ln(1 / delta))`` rows, built with one partial aggregation: an
     estimate is never below the true count and, with probability
@@ -86,7 +91,7 @@ def heavy_hitters(keys: DataFrame, k: int = 20, eps: float = 0.0005, delta: floa
         ]
     )
     sketch = keys.select(F.explode(cells).alias("c")).select("c.*").groupBy("row", "col").agg(F.count(F.lit(1)).alias("n"))
-    candidates = keys.mapInPandas(_local_candidates(k, eps), "key string").distinct()
+    candidates = keys.mapInPandas(_local_candidates(max(k, math.ceil(1 / eps))), "key string").distinct()
     estimates = (
         candidates.select("key", F.explode(cells).alias("c"))
         .select("key", "c.*")

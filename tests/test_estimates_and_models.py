@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from factflow.operators import models
+from factflow.operators import models, sketches
 from factflow.plans import service_jobs
 from tests.test_keys_and_stale_counts import event_day
 
@@ -64,6 +65,18 @@ def test_heavy_hitters(spark, sf_mid, rows):
     assert {c for c, n in exact.items() if n > least} <= found.keys()
 
 
+def test_summary_keeps_every_frequent_key():
+    rng = random.Random(6)
+    keys = ["often"] * 60 + ["common"] * 45 + [f"k{i}" for i in range(700)]
+    rng.shuffle(keys)
+    summary: dict = {}
+    for at in range(0, len(keys), 50):
+        summary = sketches.add_to_summary(summary, Counter(keys[at : at + 50]), 20)
+        assert len(summary) <= 20
+    assert {"often", "common"} <= summary.keys()
+    assert all(n <= keys.count(key) for key, n in summary.items())
+
+
 def test_samples(spark, sf_mid, rows):
     days = Counter(event_day(r.time) for r in rows[1] if event_day(r.time))
     found = {r.day: r.estimate for r in service_jobs.sampled_daily_counts(spark, sf_mid).collect()}
