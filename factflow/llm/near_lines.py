@@ -1,43 +1,49 @@
-"""Lines that are equal but for one edited character, found without comparing all lines.
+"""Lines that are equal but for a few edits, found without comparing all lines.
 
-With a threshold of one edit, a line is split into two segments, and one of
-them must be untouched in any near-equal line. The index holds, for each
-length, what surrounds either segment; a line looks itself up under its own
-length and under the one below, so insertions and deletions are found too.
-Lines that meet are compared by a bit-parallel edit distance over the segment
-that may differ, with one machine word for the band around the diagonal.
+A line is a sequence of words, so a changed date, number or name is one edit.
+Lines of few words are sequences of characters; those in between are compared
+both ways. A fifth of the words may be edited, or a tenth of the characters,
+but never more than ``most`` of them.
 
-A surrounding that more than GROUP_SIZE different lines share, as variants of
-one line do, is not expanded into pairs. Its open segment is halved until the
-groups are small, or until a single character is open; then all lines of the
-group are near-equal by construction, and each is linked to one of them.
+Of two lines that are ``n`` edits apart, the longer one is cut into n + 1
+segments. One of them, the i-th, stands unchanged in the other line, moved by a
+few places at most, with i edits before it and the others after it. So lines
+look each other up by length, segment and place, and those that meet are
+compared by a bit-parallel edit distance in a band around the diagonal.
 
-Lines shorter than LEAST_LENGTH are only equal to themselves: one character
-more or less makes another word of them.
+A segment that more than GROUP_SIZE lines share, as forms filled in by machine
+do, is not expanded into pairs. What lies before and after it is cut up by the
+same rule, each with its share of the edits, which parts the group. Where the
+parts left open have no more words than edits, all lines of the group are
+near-equal by construction, and each is linked to one line only.
 
 Defined cases: a null text has no lines, an empty text one empty line; repeated
 rows count as further copies; null doc_ids count as copies but are never the
-first; an empty table gives an empty result. Lines are told apart by a 64-bit
-hash.
+first; an empty table gives an empty result. Lines too short for an edit are
+only equal to themselves. Lines and words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factflow.llm.tables import saved
 from factflow.operators.components import connected_components
 
-LEAST_LENGTH = 20
+MAX_EDITS = 2
+# A line may have one edit for so many of its words, or characters.
+WORDS_AN_EDIT = 5
+CHARACTERS_AN_EDIT = 10
+# Lines of fewer words are compared by characters too.
+FEW_WORDS = 10
 GROUP_SIZE = 64
-MAX_EDITS = 1
 
 
 def edits(longer: Column, shorter: Column, most: int = MAX_EDITS) -> Column:
-    """Edit distance of two texts whose lengths differ by at most ``most``; right where it is at most ``most``.
+    """Edit distance of two arrays whose sizes differ by at most ``most``; right where it is at most ``most``.
 
     Column by column of the alignment, bits hold the differences between
     neighbouring cells in the band of ``2 * most + 1`` cells around the
@@ -46,19 +52,15 @@ def edits(longer: Column, shorter: Column, most: int = MAX_EDITS) -> Column:
     """
     width = 2 * most + 1
     full = (1 << width) - 1
-    gap = F.length(longer) - F.length(shorter)
+    gap = F.size(longer) - F.size(shorter)
 
     def invert(bits: Column) -> Column:
         return F.bitwise_not(bits).bitwiseAND(F.lit(full))
 
     def column(state: Column, at: Column) -> Column:
+        own = F.get(shorter, at)
         matches = reduce(
-            Column.bitwiseOR,
-            [
-                F.when((at + b - most > 0) & (F.substring(longer, at + b - most, F.lit(1)) == F.substring(shorter, at, F.lit(1))), 1 << b)
-                .otherwise(0)
-                for b in range(width)
-            ],
+            Column.bitwiseOR, [F.when(F.get(longer, at + (b - most)) == own, 1 << b).otherwise(0) for b in range(width)]
         )
         # The formulas name values that later ones use more than once.
         named = F.transform(F.array(F.struct(matches.alias("m"), state["up"].alias("up"), state["down"].alias("down"))), diagonal)
@@ -79,7 +81,7 @@ def edits(longer: Column, shorter: Column, most: int = MAX_EDITS) -> Column:
         )
 
     start = F.struct(F.lit(full & ~((1 << most) - 1)).alias("up"), F.lit(0).alias("down"), gap.alias("edits"))
-    columns = F.when(F.length(shorter) > 0, F.sequence(F.lit(1), F.length(shorter))).otherwise(F.array().cast("array<int>"))
+    columns = F.when(F.size(shorter) > 0, F.sequence(F.lit(0), F.size(shorter) - 1)).otherwise(F.array().cast("array<int>"))
     return F.aggregate(columns, start, column, lambda state: state["edits"])
 
 
@@ -89,88 +91,115 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
-def surrounded(rows: DataFrame) -> DataFrame:
-    """Rows (line_id, line, size, low, high) with the key of what surrounds characters low to high.
+def allowed(size: Column, most: int) -> Column:
+    """The edits that a line of ``size`` units may have."""
+    return F.least(F.lit(most), F.floor(size / F.when(F.col("by_words"), WORDS_AN_EDIT).otherwise(CHARACTERS_AN_EDIT)).cast("int"))
 
-    ``size`` is the length of the lines looked for: the line's own, or one
-    less, in which case the open segment of this line is one longer.
-    """
-    after = F.right("line", F.col("size") - F.col("high"))
-    key = F.xxhash64("size", "low", "high", F.substring("line", F.lit(1), F.col("low")), after)
-    return rows.withColumn("key", key).withColumn("longer", F.length("line") > F.col("size"))
-
-
-def halves(rows: DataFrame) -> DataFrame:
-    """Each row's open segment as two rows."""
-    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-    both = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct(middle.alias("low"), F.col("high")))
-    return rows.select("line_id", "line", "size", F.explode(both).alias("open")).select("line_id", "line", "size", "open.*")
-
-
-def segments(lines: DataFrame) -> DataFrame:
-    """The two segments of each line, under both lengths it is looked up by."""
-    sizes = F.explode(F.array(F.length("line"), F.length("line") - 1)).alias("size")
-    whole = lines.filter(F.length("line") >= LEAST_LENGTH).select("line_id", "line", sizes).filter(F.col("size") >= LEAST_LENGTH)
-    return surrounded(halves(whole.select("*", F.lit(0).alias("low"), F.col("size").alias("high"))))
-
-
-def grouped(rows: DataFrame) -> DataFrame:
-    """Rows with the size ``n`` of their group, for groups in which lines can be near-equal."""
-    group = Window.partitionBy("key")
-    sized = rows.select("*", F.count(F.lit(1)).over(group).alias("n"), F.count_if(~F.col("longer")).over(group).alias("own"))
-    return sized.filter("n > 1 and own > 0")
 
-
-def compared(rows: DataFrame) -> DataFrame:
-    """Links between the lines of small groups that are within MAX_EDITS."""
-    length = F.col("high") - F.col("low") + F.col("longer").cast("int")
-    parts = rows.select("key", "line_id", "longer", F.substring("line", F.col("low") + 1, length).alias("part"))
-    a, b = parts.filter(~F.col("longer")).alias("a"), parts.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("b.longer") | (F.col("a.line_id") < F.col("b.line_id"))))
-    near = pairs.filter(edits(F.col("b.part"), F.col("a.part")) <= MAX_EDITS)
-    return near.select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b"))
-
-
-def linked_by_one(rows: DataFrame) -> DataFrame:
-    """Links for groups with one open character at most: to the group's first line, or to one that lacks a character."""
-    own = rows.filter(~F.col("longer"))
-    first = own.groupBy("key").agg(F.min("line_id").alias("a"))
-    alike = own.join(first, "key").select("a", F.col("line_id").alias("b"))
-    open_part = F.substring("line", F.col("low") + 1, F.col("high") - F.col("low"))
-    by_part = own.groupBy("key", open_part.alias("part")).agg(F.min("line_id").alias("a"))
-    # A longer line has one character more; either may be the added one.
-    width = F.col("high") - F.col("low")
-    either = F.array(F.substring("line", F.col("low") + 1, width), F.substring("line", F.col("low") + 2, width))
-    longer = rows.filter("longer").select("key", "line_id", F.explode(F.array_distinct(either)).alias("part"))
-    return alike.union(longer.join(by_part, ["key", "part"]).select("a", F.col("line_id").alias("b")))
+def sequences(lines: DataFrame) -> DataFrame:
+    """(line_id, by_words, units) with the hashes of each line's words, characters or both."""
+    split = lines.select("line_id", "line", F.array_remove(F.split("line", r"\s+"), "").alias("words"))
+    both = F.array(
+        F.when(F.size("words") >= WORDS_AN_EDIT, F.struct(F.lit(True).alias("by_words"), F.col("words").alias("units"))),
+        F.when(F.size("words") < FEW_WORDS, F.struct(F.lit(False).alias("by_words"), F.split("line", "").alias("units"))),
+    )
+    each = split.select("line_id", F.explode(F.array_compact(both)).alias("s"))
+    return each.select("line_id", "s.by_words", F.transform("s.units", lambda unit: F.xxhash64(unit)).alias("units"))
+
+
+def gap(a_low: Column, a_high: Column, b_low: Column, b_high: Column, most: Column) -> Column:
+    """An open part of two lines a and b with the edits it may hold; ``excess`` is what it is longer than these."""
+    excess = F.greatest(a_high - a_low, b_high - b_low) - most
+    named = {"excess": excess, "a_low": a_low, "a_high": a_high, "b_low": b_low, "b_high": b_high, "edits": most}
+    return F.struct(*(column.cast("int").alias(name) for name, column in named.items()))
+
+
+def unmatched(lines: DataFrame, most: int) -> DataFrame:
+    """Each line as the shorter one (``is_a``) and the longer one of a pair, for each length the other can have."""
+    more, size = F.explode(F.sequence(F.lit(0), F.lit(most))).alias("more"), F.size("units")
+    rows = lines.select("*", more).select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("is_a"))
+    rows = rows.withColumn("a", F.when(F.col("is_a"), size).otherwise(size - F.col("more")))
+    rows = rows.withColumn("edits", allowed(F.col("a"), most)).filter("edits > 0 and more <= edits")
+    whole = gap(F.lit(0), F.col("a"), F.lit(0), F.col("a") + F.col("more"), F.col("edits"))
+    return rows.select("line_id", "units", "is_a", F.xxhash64("by_words", "a", "more").alias("key"), F.array(whole).alias("gaps"))
+
+
+def matched(rows: DataFrame) -> DataFrame:
+    """Rows for each way in which a segment of the widest gap can stand in both lines; ``key`` tells the way and the segment."""
+    rows = rows.select("*", F.col("gaps")[0].alias("g")).select("*", F.explode(F.sequence(F.lit(0), F.col("g.edits"))).alias("i"))
+    a, b = F.col("g.a_high") - F.col("g.a_low"), F.col("g.b_high") - F.col("g.b_low")
+    width, less, after = F.greatest(a, b), F.least(a, b) - F.greatest(a, b), F.col("g.edits") - F.col("i")
+    moves = F.sequence(F.greatest(-F.col("i"), less - after), F.least(F.col("i"), less + after))
+    rows = rows.select("*", F.explode(moves).alias("move"))
+    low, high = (F.floor(width * (F.col("i") + k) / (F.col("g.edits") + 1)).cast("int") for k in (0, 1))
+    rows = rows.filter((low + F.col("move") >= 0) & (high + F.col("move") <= width + less))
+    a_from = F.col("g.a_low") + low + F.when(a >= b, 0).otherwise(F.col("move"))
+    b_from = F.col("g.b_low") + low + F.when(a >= b, F.col("move")).otherwise(0)
+    segment = F.slice("units", F.when(F.col("is_a"), a_from).otherwise(b_from) + 1, high - low)
+    before = gap(F.col("g.a_low"), a_from, F.col("g.b_low"), b_from, F.col("i"))
+    behind = gap(a_from + high - low, F.col("g.a_high"), b_from + high - low, F.col("g.b_high"), after)
+    gaps = F.concat(F.array(before, behind), F.slice("gaps", F.lit(2), F.size("gaps")))
+    gaps = F.sort_array(F.filter(gaps, lambda g: g["edits"] > 0), asc=False)
+    return rows.select("line_id", "units", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), gaps.alias("gaps"))
+
+
+def groups(rows: DataFrame) -> DataFrame:
+    """(key, n, first_a, first_b) of the keys under which different lines meet."""
+    line = F.col("line_id")
+    found = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min(line).alias("low"), F.max(line).alias("high"),
+        F.min(F.when(F.col("is_a"), line)).alias("first_a"), F.min(F.when(~F.col("is_a"), line)).alias("first_b"),
+    )
+    return found.filter("low < high and first_a is not null and first_b is not null").drop("low", "high")
 
 
-def line_links(lines: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
+def line_links(lines: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links (a, b) between line_ids that connect all near-equal lines."""
-    keys = segments(lines).select("key", "line_id", "longer").distinct()
-    meeting = grouped(keys).select("line_id").distinct()
-    texts = saved(lines.select("line_id", "line").join(meeting, "line_id", "left_semi").dropDuplicates(["line_id"]), "meeting-lines")
-    rows, links = saved(grouped(segments(texts)), "line-groups"), []
+    different = saved(sequences(lines.select("line_id", "line").dropDuplicates(["line_id"])), "line-units")
+    keys = matched(unmatched(different, most)).select("key", "line_id", "is_a")
+    meeting = keys.join(groups(keys), "key", "left_semi").select("line_id").distinct()
+    texts = saved(different.join(meeting, "line_id", "left_semi"), "meeting-lines")
+    rows, pairs, links = unmatched(texts, most), [], []
     while True:
-        one = (F.col("high") - F.col("low")) <= 1
-        links += [compared(rows.filter(F.col("n") <= group_size)), linked_by_one(rows.filter((F.col("n") > group_size) & one))]
-        large = rows.filter((F.col("n") > group_size) & ~one)
-        if large.isEmpty():
-            return reduce(DataFrame.union, links)
-        rows = saved(grouped(surrounded(halves(large))), "line-groups")
+        rows = saved(matched(rows), "line-segments")
+        rows = saved(rows.join(groups(rows), "key"), "line-groups")
+        small = rows.filter(F.col("n") <= group_size).select("key", "line_id", "is_a")
+        a, b = small.filter("is_a").alias("a"), small.filter("not is_a").alias("b")
+        met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")))
+        pairs.append(met.select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")))
+        large, closed = rows.filter(F.col("n") > group_size), F.col("gaps")[0]["excess"] <= 0
+        links.append(large.filter(closed).select(F.when(F.col("is_a"), F.col("first_b")).otherwise(F.col("first_a")).alias("a"), F.col("line_id").alias("b")))
+        rows = large.filter(~closed).drop("n", "first_a", "first_b")
+        if rows.isEmpty():
+            return reduce(DataFrame.union, [compared(reduce(DataFrame.union, pairs), texts, most), *links])
+
+
+def compared(pairs: DataFrame, texts: DataFrame, most: int) -> DataFrame:
+    """The pairs of lines that are near-equal."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    a = texts.select(F.col("line_id").alias("a"), "by_words", F.col("units").alias("a_units"))
+    b = texts.select(F.col("line_id").alias("b"), "by_words", F.col("units").alias("b_units"))
+    both = pairs.join(a, "a").join(b, ["b", "by_words"])
+    swap = F.size("a_units") < F.size("b_units")
+    both = both.select(
+        "a", "b", "by_words", F.when(swap, F.col("b_units")).otherwise(F.col("a_units")).alias("longer"),
+        F.when(swap, F.col("a_units")).otherwise(F.col("b_units")).alias("shorter"),
+    )
+    near = both.filter(F.size("longer") - F.size("shorter") <= most)
+    return near.filter(edits(F.col("longer"), F.col("shorter"), most) <= allowed(F.size("shorter"), most)).select("a", "b")
 
 
-def line_classes(docs: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
+def line_classes(docs: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_SIZE) -> DataFrame:
     """One row per different line: line_id, its first document, copies, and the class of near-equal lines."""
     lines = document_lines(docs)
     counts = lines.groupBy("line_id").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies"))
-    classes = connected_components(line_links(lines, group_size)).select(F.col("node").alias("line_id"), "component")
+    classes = connected_components(line_links(lines, most, group_size)).select(F.col("node").alias("line_id"), "component")
     return counts.join(classes, "line_id", "left").select(
         "line_id", "first_doc_id", "copies", F.coalesce("component", "line_id").alias("class_id")
     )
 
 
-def classed_lines(docs: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
+def classed_lines(docs: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_SIZE) -> DataFrame:
     """One row per line of every document: doc_id, line_no, line_id, copies, class_id and whether it stays.
 
     Of each class one line stays, the first by doc_id and line_no; those
@@ -180,7 +209,7 @@ def classed_lines(docs: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
     # Repeated rows are told apart by a number, which is written to stay the same.
     lines = saved(lines.withColumn("place", F.monotonically_increasing_id()), "placed-lines")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no", "place")
-    classes = line_classes(docs, group_size).select("line_id", "copies", "class_id")
+    classes = line_classes(docs, most, group_size).select("line_id", "copies", "class_id")
     firsts = lines.groupBy("line_id").agg(F.min(place).alias("first"))
     classes = saved(classes.join(firsts, "line_id"), "line-classes")
     kept = classes.groupBy("class_id").agg(F.min("first")["place"].alias("kept"))
