@@ -121,7 +121,7 @@ def unmatched(lines: DataFrame, most: int) -> DataFrame:
     rows = rows.withColumn("a", F.when(F.col("is_a"), size).otherwise(size - F.col("more")))
     rows = rows.withColumn("edits", allowed(F.col("a"), most)).filter("edits > 0 and more <= edits")
     whole = gap(F.lit(0), F.col("a"), F.lit(0), F.col("a") + F.col("more"), F.col("edits"))
-    return rows.select("line_id", "units", "is_a", F.xxhash64("by_words", "a", "more").alias("key"), F.array(whole).alias("gaps"))
+    return rows.select("line_id", "by_words", "units", "is_a", F.xxhash64("by_words", "a", "more").alias("key"), F.array(whole).alias("gaps"))
 
 
 def matched(rows: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def matched(rows: DataFrame) -> DataFrame:
     behind = gap(a_from + high - low, F.col("g.a_high"), b_from + high - low, F.col("g.b_high"), after)
     gaps = F.concat(F.array(before, behind), F.slice("gaps", F.lit(2), F.size("gaps")))
     gaps = F.sort_array(F.filter(gaps, lambda g: g["edits"] > 0), asc=False)
-    return rows.select("line_id", "units", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), gaps.alias("gaps"))
+    return rows.select("line_id", "by_words", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), gaps.alias("gaps"))
 
 
 def groups(rows: DataFrame) -> DataFrame:
@@ -153,12 +153,37 @@ def groups(rows: DataFrame) -> DataFrame:
     return found.filter("low < high and first_a is not null and first_b is not null").drop("low", "high")
 
 
+def likely_segments(lines: DataFrame, most: int) -> DataFrame:
+    """(key, line_id) such that near-equal lines share a key, with few keys a line.
+
+    Lines of about the same length have segments at the same places, counted
+    from the nearer end, so that one key serves several lengths.
+    """
+    an_edit, size = F.when(F.col("by_words"), WORDS_AN_EDIT).otherwise(CHARACTERS_AN_EDIT), F.size("units")
+    # The other line may have up to ``most`` units less.
+    steps = F.array_distinct(F.transform(F.array(size, size - most), lambda n: F.floor(n / an_edit).cast("int")))
+    rows = lines.select("*", F.explode(steps).alias("step")).withColumn("edits", F.least(F.lit(most), F.col("step")))
+    rows = rows.filter("edits > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("edits"))).alias("i"))
+    after = F.col("edits") - F.col("i")
+    moves = F.sequence(-F.least(F.col("i"), after), F.least(F.col("i"), after))
+    width = F.floor(F.col("step") * an_edit / (F.col("edits") + 1)).cast("int")
+    start = F.when(F.col("i") <= after, F.col("i") * width).otherwise(size - (after + 1) * width)
+    rows = rows.select("*", width.alias("width"), start.alias("start"), F.explode(moves).alias("move"))
+    rows = rows.withColumn("start", F.col("start") + F.col("move")).filter((F.col("start") >= 0) & (F.col("start") + F.col("width") <= size))
+    return rows.select(F.xxhash64("by_words", "step", "i", F.slice("units", F.col("start") + 1, F.col("width"))).alias("key"), "line_id")
+
+
+def meeting_lines(lines: DataFrame, most: int) -> DataFrame:
+    """(line_id, line) of the different lines that share a segment with another."""
+    keys = likely_segments(sequences(lines), most)
+    shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).filter("low < high")
+    meeting = saved(keys.join(shared, "key", "left_semi").select("line_id").distinct(), "meeting-line-ids")
+    return lines.select("line_id", "line").join(meeting, "line_id", "left_semi").dropDuplicates(["line_id"])
+
+
 def line_links(lines: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links (a, b) between line_ids that connect all near-equal lines."""
-    different = saved(sequences(lines.select("line_id", "line").dropDuplicates(["line_id"])), "line-units")
-    keys = matched(unmatched(different, most)).select("key", "line_id", "is_a")
-    meeting = keys.join(groups(keys), "key", "left_semi").select("line_id").distinct()
-    texts = saved(different.join(meeting, "line_id", "left_semi"), "meeting-lines")
+    texts = saved(sequences(meeting_lines(lines, most)), "meeting-lines")
     rows, pairs, links = unmatched(texts, most), [], []
     while True:
         rows = saved(matched(rows), "line-segments")
@@ -169,9 +194,10 @@ def line_links(lines: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_
         pairs.append(met.select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")))
         large, closed = rows.filter(F.col("n") > group_size), F.col("gaps")[0]["excess"] <= 0
         links.append(large.filter(closed).select(F.when(F.col("is_a"), F.col("first_b")).otherwise(F.col("first_a")).alias("a"), F.col("line_id").alias("b")))
-        rows = large.filter(~closed).drop("n", "first_a", "first_b")
-        if rows.isEmpty():
+        still_open = large.filter(~closed).drop("n", "first_a", "first_b")
+        if still_open.isEmpty():
             return reduce(DataFrame.union, [compared(reduce(DataFrame.union, pairs), texts, most), *links])
+        rows = still_open.join(texts, ["line_id", "by_words"])
 
 
 def compared(pairs: DataFrame, texts: DataFrame, most: int) -> DataFrame:
@@ -185,7 +211,11 @@ def compared(pairs: DataFrame, texts: DataFrame, most: int) -> DataFrame:
         "a", "b", "by_words", F.when(swap, F.col("b_units")).otherwise(F.col("a_units")).alias("longer"),
         F.when(swap, F.col("a_units")).otherwise(F.col("b_units")).alias("shorter"),
     )
-    near = both.filter(F.size("longer") - F.size("shorter") <= most)
+    # Each different word that only one line has is an edit at least.
+    likely = (F.size("longer") - F.size("shorter") <= most) & (F.size(F.array_except("longer", "shorter")) <= most)
+    # Few bytes but much work: spread over as many tasks as any shuffle has.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = both.filter(likely).repartition(tasks)
     return near.filter(edits(F.col("longer"), F.col("shorter"), most) <= allowed(F.size("shorter"), most)).select("a", "b")
 
 
