@@ -75,7 +75,7 @@ def edits(longer: Column, shorter: Column, most: int = MAX_EDITS) -> Column:
         right = x["down"].bitwiseOR(invert(x["same"].bitwiseOR(x["up"])))
         left = x["same"].bitwiseAND(x["up"])
         moved = F.shiftright(x["same"], 1)
-        step = F.when(F.getbit(x["same"], gap + most) == 1, 0).otherwise(1)
+        step = F.when(F.getbit(x["same"], F.least(gap + most, F.lit(width - 1))) == 1, 0).otherwise(1)
         return F.struct(
             left.bitwiseOR(invert(moved.bitwiseOR(right))).alias("up"), moved.bitwiseAND(right).alias("down"), (so_far + step).alias("edits")
         )
@@ -124,23 +124,37 @@ def unmatched(lines: DataFrame, most: int) -> DataFrame:
     return rows.select("line_id", "by_words", "units", "is_a", F.xxhash64("by_words", "a", "more").alias("key"), F.array(whole).alias("gaps"))
 
 
+def places() -> tuple[Column, Column, Column]:
+    """Where the i-th segment of the widest gap ``g`` starts in both lines, ``move`` places on in the shorter gap; its length."""
+    a, b = F.col("g.a_high") - F.col("g.a_low"), F.col("g.b_high") - F.col("g.b_low")
+    low, high = (F.floor(F.greatest(a, b) * (F.col("i") + k) / (F.col("g.edits") + 1)).cast("int") for k in (0, 1))
+    a_from = F.col("g.a_low") + low + F.when(a >= b, 0).otherwise(F.col("move"))
+    b_from = F.col("g.b_low") + low + F.when(a >= b, F.col("move")).otherwise(0)
+    return a_from, b_from, high - low
+
+
 def matched(rows: DataFrame) -> DataFrame:
     """Rows for each way in which a segment of the widest gap can stand in both lines; ``key`` tells the way and the segment."""
     rows = rows.select("*", F.col("gaps")[0].alias("g")).select("*", F.explode(F.sequence(F.lit(0), F.col("g.edits"))).alias("i"))
     a, b = F.col("g.a_high") - F.col("g.a_low"), F.col("g.b_high") - F.col("g.b_low")
-    width, less, after = F.greatest(a, b), F.least(a, b) - F.greatest(a, b), F.col("g.edits") - F.col("i")
+    less, after = F.least(a, b) - F.greatest(a, b), F.col("g.edits") - F.col("i")
     moves = F.sequence(F.greatest(-F.col("i"), less - after), F.least(F.col("i"), less + after))
     rows = rows.select("*", F.explode(moves).alias("move"))
-    low, high = (F.floor(width * (F.col("i") + k) / (F.col("g.edits") + 1)).cast("int") for k in (0, 1))
-    rows = rows.filter((low + F.col("move") >= 0) & (high + F.col("move") <= width + less))
-    a_from = F.col("g.a_low") + low + F.when(a >= b, 0).otherwise(F.col("move"))
-    b_from = F.col("g.b_low") + low + F.when(a >= b, F.col("move")).otherwise(0)
-    segment = F.slice("units", F.when(F.col("is_a"), a_from).otherwise(b_from) + 1, high - low)
+    a_from, b_from, length = places()
+    inside = (a_from >= F.col("g.a_low")) & (b_from >= F.col("g.b_low"))
+    inside &= (a_from + length <= F.col("g.a_high")) & (b_from + length <= F.col("g.b_high"))
+    segment = F.slice("units", F.when(F.col("is_a"), a_from).otherwise(b_from) + 1, length)
+    return rows.filter(inside).select("line_id", "by_words", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), "gaps", "i", "move")
+
+
+def opened(rows: DataFrame) -> DataFrame:
+    """Matched rows with the gaps that are left, the widest first."""
+    rows = rows.withColumn("g", F.col("gaps")[0])
+    a_from, b_from, length = places()
     before = gap(F.col("g.a_low"), a_from, F.col("g.b_low"), b_from, F.col("i"))
-    behind = gap(a_from + high - low, F.col("g.a_high"), b_from + high - low, F.col("g.b_high"), after)
+    behind = gap(a_from + length, F.col("g.a_high"), b_from + length, F.col("g.b_high"), F.col("g.edits") - F.col("i"))
     gaps = F.concat(F.array(before, behind), F.slice("gaps", F.lit(2), F.size("gaps")))
-    gaps = F.sort_array(F.filter(gaps, lambda g: g["edits"] > 0), asc=False)
-    return rows.select("line_id", "by_words", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), gaps.alias("gaps"))
+    return rows.withColumn("gaps", F.sort_array(F.filter(gaps, lambda g: g["edits"] > 0), asc=False)).drop("g", "i", "move")
 
 
 def groups(rows: DataFrame) -> DataFrame:
@@ -175,7 +189,7 @@ def likely_segments(lines: DataFrame, most: int) -> DataFrame:
 
 def meeting_lines(lines: DataFrame, most: int) -> DataFrame:
     """(line_id, line) of the different lines that share a segment with another."""
-    keys = likely_segments(sequences(lines), most)
+    keys = saved(likely_segments(sequences(lines), most), "line-keys")
     shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).filter("low < high")
     meeting = saved(keys.join(shared, "key", "left_semi").select("line_id").distinct(), "meeting-line-ids")
     return lines.select("line_id", "line").join(meeting, "line_id", "left_semi").dropDuplicates(["line_id"])
@@ -192,7 +206,7 @@ def line_links(lines: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_
         a, b = small.filter("is_a").alias("a"), small.filter("not is_a").alias("b")
         met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")))
         pairs.append(met.select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")))
-        large, closed = rows.filter(F.col("n") > group_size), F.col("gaps")[0]["excess"] <= 0
+        large, closed = opened(rows.filter(F.col("n") > group_size)), F.col("gaps")[0]["excess"] <= 0
         links.append(large.filter(closed).select(F.when(F.col("is_a"), F.col("first_b")).otherwise(F.col("first_a")).alias("a"), F.col("line_id").alias("b")))
         still_open = large.filter(~closed).drop("n", "first_a", "first_b")
         if still_open.isEmpty():
@@ -213,10 +227,9 @@ def compared(pairs: DataFrame, texts: DataFrame, most: int) -> DataFrame:
     )
     # Each different word that only one line has is an edit at least.
     likely = (F.size("longer") - F.size("shorter") <= most) & (F.size(F.array_except("longer", "shorter")) <= most)
-    # Few bytes but much work: spread over as many tasks as any shuffle has.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = both.filter(likely).repartition(tasks)
-    return near.filter(edits(F.col("longer"), F.col("shorter"), most) <= allowed(F.size("shorter"), most)).select("a", "b")
+    # A condition of its own could be checked after the distance, which costs far more.
+    distance = F.when(likely, edits(F.col("longer"), F.col("shorter"), most))
+    return both.filter(distance <= allowed(F.size("shorter"), most)).select("a", "b")
 
 
 def line_classes(docs: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_SIZE) -> DataFrame:
