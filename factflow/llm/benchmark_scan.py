@@ -95,7 +95,7 @@ def pattern_blocks(benchmark: DataFrame, block_patterns: int = BLOCK_PATTERNS) -
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["item", "pattern"]
             )
 
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.make_valid_utf8("text").alias("text"))
     patterns = saved(items.mapInArrow(run, "item string, pattern binary"), "benchmark-patterns")
     blocks = max(1, -(-patterns.count() // block_patterns))
     for block in range(blocks):
@@ -133,7 +133,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_patterns: int =
         return run
 
     hits = docs.select(
-        F.col("doc_id").cast("long"), "text",
+        F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"),
         F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"),
     )
     for patterns in pattern_blocks(benchmark, block_patterns):
@@ -153,7 +153,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_patterns: int
 
         return run
 
-    rows = wrapped(docs, text=F.col("text"))
+    rows = wrapped(docs, text=F.make_valid_utf8("text"))
     for patterns in pattern_blocks(benchmark, block_patterns):
         rows = rows.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(patterns)), rows.schema)
     return rows.select("row.*")

@@ -10,7 +10,8 @@ partly empty. Sequences of one length are dealt into step groups of equal token
 counts, costly ones (long pieces, whose attention cost is quadratic) evenly.
 
 Defined cases: a null or empty text is one end-of-document token; rows that
-repeat a doc_id are packed each on its own; an empty table gives no pieces.
+repeat a doc_id are packed each on its own; bytes that are not UTF-8 are packed
+as replacement characters; an empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -176,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).mapInArrow(run, SCHEMA)
 
 
 def packed_documents(spark, folder: str) -> DataFrame:

@@ -208,10 +208,10 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([features((text.as_py() or "").encode()) for text in batch.column(1)])
+            values = np.array([features(text.as_py() or b"") for text in batch.column(1)])
             yield batch.filter(pa.array(model.score(values.reshape(-1, len(FEATURES))) >= least))
 
-    rows = wrapped(docs, text=F.col("text"))
+    rows = wrapped(docs, text=F.col("text").cast("binary"))
     return rows.mapInArrow(run, rows.schema).select("row.*")
 
 

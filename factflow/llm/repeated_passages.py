@@ -164,7 +164,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
                 kept_text.append(b" ".join(kept))
             columns = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept_text, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns[:2], columns[2].cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"]
+                [batch.column(0), *columns[:2], columns[2].cast(pa.string(), safe=False)], ["doc_id", "n_words", "n_removed", "kept_text"]
             )
 
     marked = texts.join(later, "doc_id", "left").select("doc_id", "text", "starts")

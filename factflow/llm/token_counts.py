@@ -14,7 +14,8 @@ Sections may leave gaps and may overlap; each is counted on its own.
 
 Defined cases: a null text counts as an empty one, whose only line is empty;
 a null list of sections gives no rows; bounds beyond the text are moved to its
-end; an empty table gives an empty result.
+end; bytes that are not UTF-8 count as replacement characters; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def count_tokens(docs: DataFrame, sections: str | None = None, rule: str = "firs
                 [doc_id, *map(pa.array, columns)], ["doc_id", "section", "start", "end", "tokens"]
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *([F.col(sections)] if sections else []))
+    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"), *([F.col(sections)] if sections else []))
     return rows.mapInArrow(run, "doc_id long, section int, start int, end int, tokens double")
 
 
