@@ -96,15 +96,19 @@ def allowed(size: Column, most: int) -> Column:
     return F.least(F.lit(most), F.floor(size / F.when(F.col("by_words"), WORDS_AN_EDIT).otherwise(CHARACTERS_AN_EDIT)).cast("int"))
 
 
-def sequences(lines: DataFrame) -> DataFrame:
-    """(line_id, by_words, units) with the hashes of each line's words, characters or both."""
+def spelled(lines: DataFrame) -> DataFrame:
+    """(line_id, by_words, units) with each line's words, characters or both."""
     split = lines.select("line_id", "line", F.array_remove(F.split("line", r"\s+"), "").alias("words"))
     both = F.array(
         F.when(F.size("words") >= WORDS_AN_EDIT, F.struct(F.lit(True).alias("by_words"), F.col("words").alias("units"))),
         F.when(F.size("words") < FEW_WORDS, F.struct(F.lit(False).alias("by_words"), F.split("line", "").alias("units"))),
     )
-    each = split.select("line_id", F.explode(F.array_compact(both)).alias("s"))
-    return each.select("line_id", "s.by_words", F.transform("s.units", lambda unit: F.xxhash64(unit)).alias("units"))
+    return split.select("line_id", F.explode(F.array_compact(both)).alias("s")).select("line_id", "s.by_words", "s.units")
+
+
+def sequences(lines: DataFrame) -> DataFrame:
+    """(line_id, by_words, units) with the hashes of each line's words, characters or both."""
+    return spelled(lines).withColumn("units", F.transform("units", lambda unit: F.xxhash64(unit)))
 
 
 def gap(a_low: Column, a_high: Column, b_low: Column, b_high: Column, most: Column) -> Column:
@@ -137,14 +141,20 @@ def matched(rows: DataFrame) -> DataFrame:
     """Rows for each way in which a segment of the widest gap can stand in both lines; ``key`` tells the way and the segment."""
     rows = rows.select("*", F.col("gaps")[0].alias("g")).select("*", F.explode(F.sequence(F.lit(0), F.col("g.edits"))).alias("i"))
     a, b = F.col("g.a_high") - F.col("g.a_low"), F.col("g.b_high") - F.col("g.b_low")
+    low, high = (F.floor(F.greatest(a, b) * (F.col("i") + k) / (F.col("g.edits") + 1)).cast("int") for k in (0, 1))
     less, after = F.least(a, b) - F.greatest(a, b), F.col("g.edits") - F.col("i")
     moves = F.sequence(F.greatest(-F.col("i"), less - after), F.least(F.col("i"), less + after))
-    rows = rows.select("*", F.explode(moves).alias("move"))
-    a_from, b_from, length = places()
-    inside = (a_from >= F.col("g.a_low")) & (b_from >= F.col("g.b_low"))
-    inside &= (a_from + length <= F.col("g.a_high")) & (b_from + length <= F.col("g.b_high"))
-    segment = F.slice("units", F.when(F.col("is_a"), a_from).otherwise(b_from) + 1, length)
-    return rows.filter(inside).select("line_id", "by_words", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), "gaps", "i", "move")
+    # What all moves share is worked out once, before the rows are multiplied.
+    rows = rows.select(
+        "line_id", "by_words", "is_a", "key", "gaps", "units", "i", low.alias("low"), (high - low).alias("length"), F.least(a, b).alias("room"),
+        F.when(F.col("is_a"), F.col("g.a_low")).otherwise(F.col("g.b_low")).alias("start"), (F.col("is_a") == (a < b)).alias("moves"),
+        F.explode(moves).alias("move"),
+    )
+    place = F.col("low") + F.col("move")
+    rows = rows.filter((place >= 0) & (place + F.col("length") <= F.col("room")))
+    start = F.col("start") + F.when(F.col("moves"), place).otherwise(F.col("low"))
+    segment = F.slice("units", start + 1, F.col("length"))
+    return rows.select("line_id", "by_words", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), "gaps", "i", "move")
 
 
 def opened(rows: DataFrame) -> DataFrame:
@@ -189,7 +199,7 @@ def likely_segments(lines: DataFrame, most: int) -> DataFrame:
 
 def meeting_lines(lines: DataFrame, most: int) -> DataFrame:
     """(line_id, line) of the different lines that share a segment with another."""
-    keys = saved(likely_segments(sequences(lines), most), "line-keys")
+    keys = saved(likely_segments(spelled(lines), most), "line-keys")
     shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).filter("low < high")
     meeting = saved(keys.join(shared, "key", "left_semi").select("line_id").distinct(), "meeting-line-ids")
     return lines.select("line_id", "line").join(meeting, "line_id", "left_semi").dropDuplicates(["line_id"])
@@ -222,14 +232,28 @@ def compared(pairs: DataFrame, texts: DataFrame, most: int) -> DataFrame:
     both = pairs.join(a, "a").join(b, ["b", "by_words"])
     swap = F.size("a_units") < F.size("b_units")
     both = both.select(
-        "a", "b", "by_words", F.when(swap, F.col("b_units")).otherwise(F.col("a_units")).alias("longer"),
+        "a", "b", "by_words", F.least(F.size("a_units"), F.size("b_units")).alias("size"),
+        F.when(swap, F.col("b_units")).otherwise(F.col("a_units")).alias("longer"),
         F.when(swap, F.col("a_units")).otherwise(F.col("b_units")).alias("shorter"),
     )
+    # What both start or end with changes no distance, and leaves little to compare.
+    both = turned_rest(turned_rest(both))
     # Each different word that only one line has is an edit at least.
     likely = (F.size("longer") - F.size("shorter") <= most) & (F.size(F.array_except("longer", "shorter")) <= most)
-    # A condition of its own could be checked after the distance, which costs far more.
     distance = F.when(likely, edits(F.col("longer"), F.col("shorter"), most))
-    return both.filter(distance <= allowed(F.size("shorter"), most)).select("a", "b")
+    # As a row of its own, the distance is worked out once, and not again for the filter.
+    measured = both.select("a", "b", "by_words", "size", F.explode(F.array(distance)).alias("edits"))
+    return measured.filter(F.col("edits") <= allowed(F.col("size"), most)).select("a", "b")
+
+
+def turned_rest(both: DataFrame) -> DataFrame:
+    """Pairs without the units that both lines start with, the rest in reverse order."""
+    differs = F.zip_with("longer", "shorter", lambda x, y: ~x.eqNullSafe(y))
+    first = F.array_position(differs, True).cast("int")
+    both = both.withColumn("from", F.when(first > 0, first).otherwise(F.size("longer") + 1))
+    return both.select(
+        "a", "b", "by_words", "size", *(F.reverse(F.slice(x, F.col("from"), F.size(x))).alias(x) for x in ("longer", "shorter"))
+    )
 
 
 def line_classes(docs: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_SIZE) -> DataFrame:
