@@ -8,8 +8,10 @@ but never more than ``most`` of them.
 Of two lines that are ``n`` edits apart, the longer one is cut into n + 1
 segments. One of them, the i-th, stands unchanged in the other line, moved by a
 few places at most, with i edits before it and the others after it. So lines
-look each other up by length, segment and place, and those that meet are
-compared by a bit-parallel edit distance in a band around the diagonal.
+look each other up by length, segment and place. An edit changes two of a line's
+marks at most, 64 bits that tell which words stand in it an odd number of times.
+Lines that meet and have marks that close are compared by a bit-parallel edit
+distance in a band around the diagonal; others only share a passage.
 
 A segment that more than GROUP_SIZE lines share, as forms filled in by machine
 do, is not expanded into pairs. What lies before and after it is cut up by the
@@ -106,9 +108,16 @@ def spelled(lines: DataFrame) -> DataFrame:
     return split.select("line_id", F.explode(F.array_compact(both)).alias("s")).select("line_id", "s.by_words", "s.units")
 
 
+def marks(units: Column) -> Column:
+    """64 bits, each of them set if an odd number of the hashes ``units`` fall on it."""
+    bits = F.transform(units, lambda unit: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(unit, F.lit(64)).cast("int")))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseXOR(bit))
+
+
 def sequences(lines: DataFrame) -> DataFrame:
-    """(line_id, by_words, units) with the hashes of each line's words, characters or both."""
-    return spelled(lines).withColumn("units", F.transform("units", lambda unit: F.xxhash64(unit)))
+    """(line_id, by_words, units, marks) with the hashes of each line's words, characters or both."""
+    hashed = spelled(lines).withColumn("units", F.transform("units", lambda unit: F.xxhash64(unit)))
+    return hashed.withColumn("marks", marks(F.col("units")))
 
 
 def gap(a_low: Column, a_high: Column, b_low: Column, b_high: Column, most: Column) -> Column:
@@ -125,7 +134,8 @@ def unmatched(lines: DataFrame, most: int) -> DataFrame:
     rows = rows.withColumn("a", F.when(F.col("is_a"), size).otherwise(size - F.col("more")))
     rows = rows.withColumn("edits", allowed(F.col("a"), most)).filter("edits > 0 and more <= edits")
     whole = gap(F.lit(0), F.col("a"), F.lit(0), F.col("a") + F.col("more"), F.col("edits"))
-    return rows.select("line_id", "by_words", "units", "is_a", F.xxhash64("by_words", "a", "more").alias("key"), F.array(whole).alias("gaps"))
+    key = F.xxhash64("by_words", "a", "more").alias("key")
+    return rows.select("line_id", "by_words", "units", "marks", "is_a", key, F.array(whole).alias("gaps"))
 
 
 def places() -> tuple[Column, Column, Column]:
@@ -146,7 +156,7 @@ def matched(rows: DataFrame) -> DataFrame:
     moves = F.sequence(F.greatest(-F.col("i"), less - after), F.least(F.col("i"), less + after))
     # What all moves share is worked out once, before the rows are multiplied.
     rows = rows.select(
-        "line_id", "by_words", "is_a", "key", "gaps", "units", "i", low.alias("low"), (high - low).alias("length"), F.least(a, b).alias("room"),
+        "line_id", "by_words", "marks", "is_a", "key", "gaps", "units", "i", low.alias("low"), (high - low).alias("length"), F.least(a, b).alias("room"),
         F.when(F.col("is_a"), F.col("g.a_low")).otherwise(F.col("g.b_low")).alias("start"), (F.col("is_a") == (a < b)).alias("moves"),
         F.explode(moves).alias("move"),
     )
@@ -154,7 +164,7 @@ def matched(rows: DataFrame) -> DataFrame:
     rows = rows.filter((place >= 0) & (place + F.col("length") <= F.col("room")))
     start = F.col("start") + F.when(F.col("moves"), place).otherwise(F.col("low"))
     segment = F.slice("units", start + 1, F.col("length"))
-    return rows.select("line_id", "by_words", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), "gaps", "i", "move")
+    return rows.select("line_id", "by_words", "marks", "is_a", F.xxhash64("key", "i", "move", segment).alias("key"), "gaps", "i", "move")
 
 
 def opened(rows: DataFrame) -> DataFrame:
@@ -212,13 +222,14 @@ def line_links(lines: DataFrame, most: int = MAX_EDITS, group_size: int = GROUP_
     while True:
         rows = saved(matched(rows), "line-segments")
         rows = saved(rows.join(groups(rows), "key"), "line-groups")
-        small = rows.filter(F.col("n") <= group_size).select("key", "line_id", "is_a")
+        small = rows.filter(F.col("n") <= group_size).select("key", "line_id", "marks", "is_a")
         a, b = small.filter("is_a").alias("a"), small.filter("not is_a").alias("b")
-        met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")))
+        close = F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= 2 * most
+        met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")) & close)
         pairs.append(met.select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")))
         large, closed = opened(rows.filter(F.col("n") > group_size)), F.col("gaps")[0]["excess"] <= 0
         links.append(large.filter(closed).select(F.when(F.col("is_a"), F.col("first_b")).otherwise(F.col("first_a")).alias("a"), F.col("line_id").alias("b")))
-        still_open = large.filter(~closed).drop("n", "first_a", "first_b")
+        still_open = large.filter(~closed).drop("n", "first_a", "first_b", "marks")
         if still_open.isEmpty():
             return reduce(DataFrame.union, [compared(reduce(DataFrame.union, pairs), texts, most), *links])
         rows = still_open.join(texts, ["line_id", "by_words"])
